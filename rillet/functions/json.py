@@ -31,6 +31,22 @@ def parse_json_object(value) -> Column:
     return F.when(v.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(v))
 
 
+def parsed_once(df, value: str, name: str):
+    """Add column ``name``: the parsed object of ``value``, computed once per row.
+
+    Filters on fields of the object would otherwise be pushed below the
+    projection that parses it and parse the message once per field.  A
+    non-deterministic column (``__task``) in the same projection keeps such
+    filters above it; filter with :func:`where_parsed`, which drops it.
+    """
+    return df.withColumns({name: parse_json_object(F.col(value)), "__task": F.spark_partition_id()})
+
+
+def where_parsed(df, condition: Column):
+    """Filter rows of a :func:`parsed_once` frame without re-parsing per field."""
+    return df.where(condition & (F.col("__task") >= 0)).drop("__task")
+
+
 def field_kind(obj, name: str) -> Column:
     """JSON kind of a top-level field as Spark names it (STRING, BIGINT, ...)."""
     return F.schema_of_variant(F.try_variant_get(_c(obj), _path(name), "variant"))

@@ -45,19 +45,22 @@ def decode_packets(records: DataFrame, value: str = "value") -> DataFrame:
         "status": J.field_integer(obj, "status", "int"),
         "ip": J.field_string(obj, "ip"),
         **{name: J.field_integer(obj, name, dtype) for name, dtype in _INT_FIELDS.items()},
+        "__is_object": F.col(obj).isNotNull(),
     }
-    df = df.withColumns(typed)
+    # Fields are extracted in one projection; __task keeps later filters above it.
+    df = df.select(*records.columns, *[c.alias(n) for n, c in typed.items()],
+                   F.spark_partition_id().alias("__task"))
     reason = (F.when(J.is_blank(F.col(value)), F.lit("blank"))
-              .when(F.col(obj).isNull(), F.lit("malformed"))
+              .when(~F.col("__is_object"), F.lit("malformed"))
               .when(F.col("package_time").isNull() | F.col("package_date").isNull()
                     | F.col("status").isNull(), F.lit("invalid"))
               .otherwise(F.lit(ACCEPTED)))
-    return df.withColumn("reason", reason).drop(obj)
+    return df.withColumn("reason", reason).drop("__is_object")
 
 
 def accepted_packets(records: DataFrame) -> DataFrame:
     """Decoded packets that passed decoding, with arrival and id columns."""
-    return (decode_packets(records).where(F.col("reason") == ACCEPTED)
+    return (J.where_parsed(decode_packets(records), F.col("reason") == ACCEPTED)
             .select("partition", "offset", "arrival_ms", "arrival_us", *PACKET_COLUMNS))
 
 
@@ -70,7 +73,7 @@ def landing(records: DataFrame) -> DataFrame:
 
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that are not packets, with the raw value and the reason."""
-    return (decode_packets(records).where(F.col("reason") != ACCEPTED)
+    return (J.where_parsed(decode_packets(records), F.col("reason") != ACCEPTED)
             .select("partition", "offset", "arrival_ms", "value", "reason")
             .dropDuplicates(["partition", "offset"]))
 
@@ -78,7 +81,7 @@ def quarantine(records: DataFrame) -> DataFrame:
 def quality_daily(records: DataFrame) -> DataFrame:
     """Per UTC arrival day, accepted records and quarantined records per reason."""
     from ..functions.dates import day_key
-    return (decode_packets(records)
+    return (decode_packets(records).drop("__task")
             .select("partition", "offset", "arrival_ms", "reason")
             .dropDuplicates(["partition", "offset"])
             .groupBy(day_key("arrival_ms").alias("day"), F.col("reason").alias("outcome"))

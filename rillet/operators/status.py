@@ -179,4 +179,4 @@ def merge_worktime(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     fresh = compact_runs(new_rows.select(*[c for c in new_rows.columns]))
     fresh = fresh.select(*WORKTIME_COLUMNS)
     kept = store.select(*WORKTIME_COLUMNS).join(fresh.select(*RUN_KEY), RUN_KEY, "left_anti")
-    return kept.unionByName(fresh)
+    return kept.unionByName(fresh).select(*WORKTIME_COLUMNS)
