@@ -30,9 +30,9 @@ def window_start(ts, size_ms: int) -> F.Column:
 
 
 def watermark_before(df: DataFrame, order: list[str], bucket_col: str, event: str,
-                     bound_ms: int) -> DataFrame:
+                     bound_ms: int, split: bool = True) -> DataFrame:
     """Add ``watermark``: greatest ``event`` of earlier rows (all keys) minus ``bound_ms``."""
-    df = carry(df, [], bucket_col, order, {"__max_before": Agg("max", F.col(event))})
+    df = carry(df, [], bucket_col, order, {"__max_before": Agg("max", F.col(event))}, split=split)
     return df.withColumn("watermark", F.col("__max_before") - F.lit(bound_ms)).drop("__max_before")
 
 
@@ -51,7 +51,7 @@ def lateness_audit(events: DataFrame, seq_width: int, size_ms: int, bound_ms: in
                    lateness_ms: int) -> DataFrame:
     """Events (``seq``, ``event_ms``, ...) with the watermark they met and their class."""
     df = events.withColumn("__bucket", bucket_of("seq", seq_width))
-    df = watermark_before(df, ["seq"], "__bucket", "event_ms", bound_ms)
+    df = watermark_before(df, ["seq"], "__bucket", "event_ms", bound_ms, split=seq_width is not None)
     return classify(df, "event_ms", size_ms, lateness_ms).drop("__bucket")
 
 
@@ -95,19 +95,21 @@ def heartbeat_windows(rows: DataFrame, seq_width: int, size_ms: int = 3000, boun
     so far, ``M = B + max(msg_time - B)`` over data rows, three associative
     scans.  Returns ``window_start, count, close_seq``.
     """
+    split = seq_width is not None
     df = rows.withColumn("__bucket", bucket_of("seq", seq_width))
     # 1. which data row each heartbeat follows, and its rank after that row
     df = carry(df, [], "__bucket", ["seq"],
-               {"__data_n": Agg("sum", F.col("is_data").cast("long"))}, inclusive=True)
+               {"__data_n": Agg("sum", F.col("is_data").cast("long"))}, inclusive=True, split=split)
     beat_rank = F.row_number().over(Window.partitionBy("__data_n", "is_beat").orderBy("seq"))
     df = df.withColumn("__boost", F.when(
         F.col("is_beat") & (F.col("__data_n") > 0) & (beat_rank == beats), F.lit(boost_ms))
         .otherwise(F.lit(0)).cast("long"))
     # 2. boosts so far
-    df = carry(df, [], "__bucket", ["seq"], {"__B": Agg("sum", F.col("__boost"))}, inclusive=True)
+    df = carry(df, [], "__bucket", ["seq"], {"__B": Agg("sum", F.col("__boost"))}, inclusive=True,
+               split=split)
     # 3. running maximum of (msg_time - B) over data rows, before the row
     df = carry(df, [], "__bucket", ["seq"], {
-        "__mx": Agg("max", F.when(F.col("is_data"), F.col("msg_time") - F.col("__B")))})
+        "__mx": Agg("max", F.when(F.col("is_data"), F.col("msg_time") - F.col("__B")))}, split=split)
     own = F.when(F.col("is_data"), F.col("msg_time") - F.col("__B"))
     df = df.withColumns({
         "__wm_before": F.col("__B") + F.col("__mx") - F.lit(bound_ms),
@@ -130,8 +132,10 @@ def heartbeat_windows(rows: DataFrame, seq_width: int, size_ms: int = 3000, boun
                         F.lit(None).cast("long").alias("first_seq"))
     table = levels.select("v", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("window_start"),
                           "first_seq")
-    lookup = probe.unionByName(table).withColumn("__b", bucket_of("v", 1 << 20))
+    # Both tables hold at most one row per window of the observed span, a bound
+    # set by time rather than by data volume, so one ordered pass suffices.
+    lookup = probe.unionByName(table).withColumn("__b", F.lit(0))
     lookup = carry(lookup, [], "__b", ["v", "kind"],
-                   {"close_seq": Agg("min", F.col("first_seq"))}, reverse=True)
+                   {"close_seq": Agg("min", F.col("first_seq"))}, reverse=True, split=False)
     closes = lookup.where(F.col("kind") == 0).select("window_start", "close_seq")
     return windows.join(closes, "window_start", "left")

@@ -20,7 +20,7 @@ def rolling_agg(df: DataFrame, key: str, order: str, col: str, width: int) -> Da
     df = df.withColumn("__bucket", bucket_of(order, width))
     df = carry(df, [key], "__bucket", [order], {
         "run_sum": Agg("sum", F.col(col)), "run_min": Agg("min", F.col(col)),
-        "run_max": Agg("max", F.col(col))}, inclusive=True)
+        "run_max": Agg("max", F.col(col))}, inclusive=True, split=width is not None)
     return df.drop("__bucket")
 
 
@@ -32,7 +32,8 @@ def rolling_extreme(df: DataFrame, key: str, order: str, measure, width: int) ->
     df = df.withColumn("__bucket", bucket_of(order, width))
     best = F.struct(measure.alias("m"), (-F.col(order)).alias("neg_order"),
                     *[F.col(c) for c in df.columns if c not in ("__bucket",)])
-    df = carry(df, [key], "__bucket", [order], {"__best": Agg("max", best)}, inclusive=True)
+    df = carry(df, [key], "__bucket", [order], {"__best": Agg("max", best)}, inclusive=True,
+               split=width is not None)
     return df.drop("__bucket")
 
 

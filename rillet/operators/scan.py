@@ -24,6 +24,7 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -61,12 +62,23 @@ def bucket_width(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PE
     return max(minimum, int(math.ceil(span * rows_per_bucket / row["n"])))
 
 
-def bucket_of(col, width: int) -> Column:
-    """Bucket index of an ordering value (floor division, so negatives work)."""
+def bucket_of(col, width: int | None) -> Column:
+    """Bucket index of an ordering value (floor division, so negatives work).
+
+    ``width`` None means the whole feed is one bucket.
+    """
+    if width is None:
+        return F.lit(0).cast("long")
     c = F.col(col) if isinstance(col, str) else col
     return F.floor(c / F.lit(width)).cast("long")
 
 
+def rows_per_bucket(spark) -> int:
+    """Target rows per bucket: session setting ``rillet.scan.rowsPerBucket`` or the default."""
+    value = spark.conf.get("rillet.scan.rowsPerBucket", None)
+    return int(value) if value else DEFAULT_ROWS_PER_BUCKET
+
+
 def _local(kind: str, expr: Column, w) -> Column:
     if kind == "max":
         return F.max(expr).over(w)
@@ -123,28 +135,52 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     raise ValueError(kind)
 
 
+_SHARED: list[DataFrame] = []
+
+
+def _shared(df: DataFrame) -> DataFrame:
+    """Persist an intermediate that two branches of a plan read (memory, then disk)."""
+    df = df.persist(StorageLevel.MEMORY_AND_DISK)
+    _SHARED.append(df)
+    return df
+
+
+def release() -> None:
+    """Drop the intermediates kept by :func:`carry` once their results are written."""
+    while _SHARED:
+        _SHARED.pop().unpersist()
+
+
 def carry(df: DataFrame, keys: list[str], bucket: str, order: list[str],
-          aggs: dict[str, Agg], inclusive: bool = False, reverse: bool = False) -> DataFrame:
+          aggs: dict[str, Agg], inclusive: bool = False, reverse: bool = False,
+          split: bool = True) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over the rows of the
     same ``keys`` that precede the row in ``(bucket, *order)``.
 
     ``inclusive`` includes the row itself.  ``reverse`` scans the following rows
     instead (for "next arrival" style lookups).  ``order`` must be a total order
-    within a key and consistent with ``bucket``.
+    within a key and consistent with ``bucket``.  ``split`` False means the
+    feed is a single bucket (it holds fewer rows than one bucket may), and the
+    scan is one window per key.
     """
     if not aggs:
         return df
     tmp = {name: f"__scan_{i}" for i, name in enumerate(aggs)}
     order_cols = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     upper = 0 if inclusive else -1
+    if not split:
+        part = Window.partitionBy(*keys) if keys else Window
+        w_all = part.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
+        return df.withColumns({n: _local(a.kind, a.expr, w_all) for n, a in aggs.items()})
     w_local = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, upper))
     local_cols = {tmp[n] + "_l": _local(a.kind, a.expr, w_local) for n, a in aggs.items()}
 
     order_struct = F.struct(*[F.col(c) for c in order])
-    # One explicit exchange on (key, bucket); the window and the summary both
-    # read it, so the input is computed and shuffled once.
-    df = df.repartition(*keys, bucket)
+    # One exchange on (key, bucket), kept for both readers: the window and the
+    # summary.  Without it each reader would recompute the whole input, and a
+    # chain of scans would multiply that work at every step.
+    df = _shared(df.repartition(*keys, bucket))
     summary = df.groupBy(*keys, bucket).agg(
         *[_summary(a.kind, a.expr, order_struct, reverse).alias(tmp[n] + "_b") for n, a in aggs.items()])
     b_order = F.col(bucket).desc() if reverse else F.col(bucket).asc()

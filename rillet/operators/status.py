@@ -61,7 +61,7 @@ def keep_in_order(df: DataFrame, key: str, time: str, width_ms: int,
                    (-F.coalesce(F.col("partition"), F.lit(-1))).alias("p"),
                    (-F.coalesce(F.col("offset"), F.lit(-1))).alias("o"),
                    *[c.alias(n) for n, c in extra.items()])
-    df = carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)})
+    df = carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)}, split=width_ms is not None)
     return df.where(F.col("__prev").isNull() | (F.col(time) > F.col("__prev.t")))
 
 
@@ -88,7 +88,8 @@ def status_runs(packets: DataFrame, width_ms: int, key: str = "equipment_number"
         "__prev_date": F.coalesce(prev["date"], F.col("package_date")),
     })
     kept = carry(kept, [key], "__bucket", ORDER, {
-        "__run_start": Agg("max", F.when(F.col("__boundary"), F.col("package_time")))})
+        "__run_start": Agg("max", F.when(F.col("__boundary"), F.col("package_time")))},
+        split=width_ms is not None)
     start = F.coalesce(F.col("__run_start"), F.col("package_time"))
     out = kept.select(
         F.col(key).alias("equipment_number"),
@@ -123,7 +124,7 @@ def status_totals(df: DataFrame, width_ms: int, key: str, time: str, status: str
         kept = kept.withColumn("credited_date", F.coalesce(prev["date"], F.col(date)))
     kept = kept.withColumn("__gap", F.col(time) - F.col("prev_time"))
     kept = carry(kept, [key, "credited_status"], "__bucket", ORDER,
-                 {"total_ms": Agg("sum", F.col("__gap"))}, inclusive=True)
+                 {"total_ms": Agg("sum", F.col("__gap"))}, inclusive=True, split=width_ms is not None)
     return kept.drop("__prev", "__bucket", "__gap")
 
 

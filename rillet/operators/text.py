@@ -28,7 +28,7 @@ def running_word_count(occurrences: DataFrame, seq_width: int) -> DataFrame:
     """
     df = occurrences.withColumn("__bucket", bucket_of("seq", seq_width))
     df = carry(df, ["word"], "__bucket", ["seq", "position"],
-               {"running_count": Agg("count", F.lit(1))}, inclusive=True)
+               {"running_count": Agg("count", F.lit(1))}, inclusive=True, split=seq_width is not None)
     return df.select("seq", "position", "word", F.col("running_count").cast("long"))
 
 

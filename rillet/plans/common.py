@@ -8,7 +8,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from ..operators.scan import DEFAULT_ROWS_PER_BUCKET
+from ..operators.scan import rows_per_bucket as session_rows_per_bucket
 from ..sources.broker import read_landed
 
 
@@ -24,15 +24,18 @@ def topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 @dataclass(frozen=True)
 class FeedStats:
-    """Bucket width for ordered scans and the feed's horizon (last arrival)."""
+    """Bucket width for ordered scans and the feed's horizon (last arrival).
 
-    width: int
+    ``width`` is None when the whole feed fits in one bucket.
+    """
+
+    width: int | None
     horizon: int | None
     rows: int
 
 
 def feed_stats(df: DataFrame, col: str = "arrival_ms",
-               rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET) -> FeedStats:
+               rows_per_bucket: int | None = None) -> FeedStats:
     """One small aggregate job over the ordering column of a feed.
 
     The horizon is the end of observation used by silence timers; the width
@@ -43,7 +46,10 @@ def feed_stats(df: DataFrame, col: str = "arrival_ms",
                  F.max(col).alias("hi")).first()
     n = row["n"] or 0
     if not n or row["lo"] is None:
-        return FeedStats(1, None, 0)
+        return FeedStats(None, None, 0)
+    per_bucket = rows_per_bucket or session_rows_per_bucket(df.sparkSession)
+    if n <= per_bucket:
+        return FeedStats(None, int(row["hi"]), n)
     span = int(row["hi"]) - int(row["lo"]) + 1
-    width = max(1, int(math.ceil(span * rows_per_bucket / n)))
+    width = max(1, int(math.ceil(span * per_bucket / n)))
     return FeedStats(width, int(row["hi"]), n)

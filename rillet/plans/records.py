@@ -182,7 +182,7 @@ def count_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     used = (pay.where(F.col("shop_id").isNotNull() & F.col("amount").isNotNull())
             .withColumn("__bucket", bucket_of("arrival_ms", st.width)))
     numbered = carry(used, ["shop_id"], "__bucket", ["arrival_us", "partition", "offset"],
-                     {"__n": Agg("count", F.lit(1))}, inclusive=True)
+                     {"__n": Agg("count", F.lit(1))}, inclusive=True, split=st.width is not None)
     groups = (numbered.groupBy("shop_id", F.floor((F.col("__n") - 1) / COUNT_WINDOW).cast("long")
                                .alias("group_no"))
               .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"), F.count(F.lit(1)).alias("__c")))
@@ -197,7 +197,7 @@ def no_payment_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     used = (pay.where(F.col("paid_create_time").isNotNull())
             .withColumn("__bucket", bucket_of("arrival_ms", st.width)))
     wm = watermark_before(used, ["arrival_us", "partition", "offset"], "__bucket",
-                          "paid_create_time", PAYMENT_BOUND_MS)
+                          "paid_create_time", PAYMENT_BOUND_MS, split=st.width is not None)
     ws = window_start("paid_create_time", HALF_HOUR_MS)
     kept = wm.where(F.col("watermark").isNull()
                     | (F.col("watermark") < ws + F.lit(HALF_HOUR_MS - 1)))
