@@ -11,8 +11,9 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # An integer written in decimal, optionally negative; used for values sent
-# either bare or as quoted digits.
-INTEGER_TEXT = r"^-?[0-9]+$"
+# either bare or as quoted digits.  Patterns end in \z: in Java regular
+# expressions "$" also matches before a final line break.
+INTEGER_TEXT = r"^-?[0-9]+\z"
 
 
 def _c(col) -> Column:
@@ -87,7 +88,7 @@ def field_decimal(obj, name: str, scale: int = 2, precision: int = 18) -> Column
     Accepts bare or quoted numbers with at most ``scale`` decimals.
     """
     text = field_text(obj, name)
-    pattern = r"^-?[0-9]+(\.[0-9]{1,%d})?$" % scale
+    pattern = r"^-?[0-9]+(\.[0-9]{1,%d})?\z" % scale
     return F.when(text.rlike(pattern), text.try_cast(f"decimal({precision},{scale})"))
 
 

@@ -25,7 +25,7 @@ def space_tokens(line) -> Column:
     An empty line gives one empty token and a line of only spaces gives none.
     """
     c = _c(line)
-    stripped = F.regexp_replace(c, " +$", "")
+    stripped = F.regexp_replace(c, r" +\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, " ", -1)))
@@ -38,7 +38,7 @@ def raw_tokens(line) -> Column:
     token, and a line of only separators none.
     """
     c = _c(line)
-    stripped = F.regexp_replace(c, NON_WORD + "$", "")
+    stripped = F.regexp_replace(c, NON_WORD + r"\z", "")
     return (F.when(c == "", F.array(F.lit("")))
             .when(stripped == "", F.array().cast("array<string>"))
             .otherwise(F.split(stripped, NON_WORD, -1)))
@@ -46,4 +46,4 @@ def raw_tokens(line) -> Column:
 
 def trim_control(col) -> Column:
     """Remove leading and trailing characters at or below U+0020 (spaces, tabs, newlines)."""
-    return F.regexp_replace(_c(col), r"^[\x00-\x20]+|[\x00-\x20]+$", "")
+    return F.regexp_replace(_c(col), r"^[\x00-\x20]+|[\x00-\x20]+\z", "")

@@ -11,7 +11,7 @@ _FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
 
 def parse_csv_fields(lines: DataFrame, n_fields: int, line: str = "line") -> DataFrame:
     """Add ``__ok`` and ``f0..f{n-1}`` (raw field text) for lines of exactly ``n_fields`` fields."""
-    pattern = "^" + ",".join([_FIELD] * n_fields) + "$"
+    pattern = "^" + ",".join([_FIELD] * n_fields) + r"\z"
     df = lines.withColumn("__ok", F.col(line).rlike(pattern))
     return df.withColumns({f"f{i}": F.when(F.col("__ok"), F.regexp_extract(line, pattern, i + 1))
                            for i in range(n_fields)})
@@ -28,7 +28,7 @@ def unquote(col) -> Column:
 def movies(lines: DataFrame) -> DataFrame:
     """Typed movie rows from raw CSV lines, skipping headers and invalid lines."""
     df = parse_csv_fields(lines.where(F.col("line_no") != 1), 3)
-    return (df.where(F.col("__ok") & F.col("f0").rlike(r"^[0-9]+$"))
+    return (df.where(F.col("__ok") & F.col("f0").rlike(r"^[0-9]+\z"))
             .select("file", "line_no", F.col("f0").try_cast("bigint").alias("movie_id"),
                     unquote("f1").alias("title"), F.col("f2").alias("genres"))
             .where(F.col("movie_id").isNotNull()))

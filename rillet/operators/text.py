@@ -60,9 +60,9 @@ def parse_timed_lines(lines: DataFrame) -> DataFrame:
     Split on single spaces with trailing empty tokens removed; a line parses
     when two tokens remain and the first is a signed 64-bit integer.
     """
-    toks = F.split(F.regexp_replace(F.col("line"), " +$", ""), " ", -1)
+    toks = F.split(F.regexp_replace(F.col("line"), r" +\z", ""), " ", -1)
     first = toks.getItem(0)
-    event = F.when(first.rlike(r"^[+-]?[0-9]+$"), first.try_cast("bigint"))
+    event = F.when(first.rlike(r"^[+-]?[0-9]+\z"), first.try_cast("bigint"))
     return (lines.select("seq", F.unix_millis("arrival").alias("arrival_ms"),
                          event.alias("event_ms"),
                          F.when(F.size(toks) >= 2, toks.getItem(1)).alias("word"))
@@ -77,7 +77,7 @@ def pageview_extract(lines: DataFrame, behavior: str = "pv") -> DataFrame:
                          F.size(f).alias("__n"), f.getItem(0).alias("__u"), f.getItem(1).alias("__i"),
                          f.getItem(3).alias("__b"), ts.alias("__ts"))
             .where((F.col("__n") >= 5) & (F.col("__b") == behavior)
-                   & F.col("__ts").rlike(r"^[+-]?[0-9]+$"))
+                   & F.col("__ts").rlike(r"^[+-]?[0-9]+\z"))
             .select("seq", F.concat_ws("-", "__u", "__i").alias("key"),
                     F.col("__ts").try_cast("bigint").alias("ts_s"), "arrival_ms")
             .where(F.col("ts_s").isNotNull()))

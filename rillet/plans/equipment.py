@@ -8,7 +8,8 @@ from pyspark.sql import functions as F
 from ..operators import packets as P
 from ..operators import status as S
 from .common import feed_stats, topic
-from .sql_parts import COMPACT, PACKETS, RUN_SELECT, RUNS, day_key, gated
+from .sql_parts import COMPACT, PACKETS, RUN_SELECT, RUNS, gated
+from .sql_parts import day_key as sql_day_key
 
 PACKET_TOPIC = "packet_records"
 
@@ -93,7 +94,7 @@ PACKET_QUARANTINE_SQL = f"""WITH {PACKETS}
 SELECT partition, "offset", arrival_ms, value, reason FROM decoded WHERE reason <> 'accepted'"""
 
 PACKET_QUALITY_DAILY_SQL = f"""WITH {PACKETS}
-SELECT {day_key('arrival_ms')} AS day, reason AS outcome, count(*) AS records FROM decoded GROUP BY 1, 2"""
+SELECT {sql_day_key('arrival_ms')} AS day, reason AS outcome, count(*) AS records FROM decoded GROUP BY 1, 2"""
 
 SAME_DAY_GATE_SQL = f"""WITH {PACKETS}
 SELECT partition, "offset", equipment_number, package_date, arrival_ms FROM ({gated('accepted')})"""

@@ -154,3 +154,124 @@ def word_count_per_minute(spark: SparkSession, base_dir: str) -> DataFrame:
 def pageview_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     """Page views of the behaviour log keyed by user and item."""
     return T.pageview_extract(table(spark, base_dir, "behavior_lines"))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_EVENTS = """
+toks AS (SELECT seq, epoch_us(arrival) // 1000 AS arrival_ms,
+                string_split(regexp_replace(line, ' +$', ''), ' ') AS t FROM timed_lines),
+events AS (SELECT seq, arrival_ms, TRY_CAST(t[1] AS BIGINT) AS event_ms, t[2] AS word FROM toks
+           WHERE len(t) >= 2 AND regexp_full_match(t[1], '[+-]?[0-9]+') AND TRY_CAST(t[1] AS BIGINT) IS NOT NULL)
+"""
+
+_AUDIT = _EVENTS + """,
+wm AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 3000 AS watermark,
+              (event_ms // 10000) * 10000 AS window_start FROM events),
+audit AS (SELECT *, CASE WHEN watermark IS NULL OR watermark < window_start + 9999 THEN 'on_time'
+                         WHEN watermark < window_start + 9999 + 2000 THEN 'tolerated'
+                         ELSE 'dropped' END AS class FROM wm)
+"""
+
+PARSE_TIMED_LINES_SQL = f"WITH {_EVENTS} SELECT seq, arrival_ms, event_ms, word FROM events"
+
+LATENESS_AUDIT_SQL = f"WITH {_AUDIT} SELECT seq, event_ms, word, window_start, watermark, class FROM audit"
+
+TIMED_WORD_WINDOW_COUNT_SQL = f"""WITH {_AUDIT}
+SELECT word, window_start, window_start + 10000 AS window_end, count(*) AS count FROM audit
+WHERE class = 'on_time' GROUP BY 1, 2"""
+
+LATE_WINDOW_UPDATES_SQL = f"""WITH {_AUDIT},
+c0 AS (SELECT word, window_start, count(*) AS c0 FROM audit WHERE class = 'on_time' GROUP BY 1, 2),
+late AS (SELECT word, window_start, row_number() OVER (PARTITION BY word, window_start ORDER BY seq) AS r
+         FROM audit WHERE class = 'tolerated')
+SELECT word, window_start, 0 AS emission, c0 AS count, false AS is_update FROM c0
+UNION ALL
+SELECT l.word, l.window_start, CAST(l.r - 1 + CASE WHEN coalesce(c.c0, 0) > 0 THEN 1 ELSE 0 END AS INTEGER),
+       coalesce(c.c0, 0) + l.r, true
+FROM late l LEFT JOIN c0 c ON l.word = c.word AND l.window_start = c.window_start"""
+
+LATE_SIDE_OUTPUT_SQL = f"""WITH {_AUDIT}
+SELECT seq, event_ms, word, window_start, watermark FROM audit WHERE class = 'dropped'"""
+
+LATENESS_DAILY_SUMMARY_SQL = f"""WITH {_AUDIT}
+SELECT CAST(strftime(make_timestamp(event_ms * 1000), '%Y%m%d') AS INTEGER) AS day, class, count(*) AS events
+FROM audit GROUP BY 1, 2"""
+
+CLOCK_LAG_AUDIT_SQL = f"""WITH {_EVENTS}
+SELECT seq, event_ms, arrival_ms, event_ms <= arrival_ms - 3000 AS behind FROM events"""
+
+HEARTBEAT_FLUSH_WINDOWS_SQL = """WITH
+r AS (SELECT seq, msg_time, value = 'heartbeat' AS is_beat,
+             (value <> 'heartbeat' AND msg_time IS NOT NULL) AS is_data FROM beat_messages),
+r2 AS (SELECT * FROM r WHERE is_beat OR is_data),
+a AS (SELECT *, sum(CASE WHEN is_data THEN 1 ELSE 0 END) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS dn FROM r2),
+b AS (SELECT *, CASE WHEN is_beat AND dn > 0
+                      AND row_number() OVER (PARTITION BY dn, is_beat ORDER BY seq) = 6 THEN 6000 ELSE 0 END AS boost
+      FROM a),
+c AS (SELECT *, sum(boost) OVER (ORDER BY seq ROWS UNBOUNDED PRECEDING) AS bsum FROM b),
+d AS (SELECT *, max(CASE WHEN is_data THEN msg_time - bsum END)
+                  OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS mx FROM c),
+e AS (SELECT *, bsum + mx - 3001 AS wm_before,
+             bsum + CASE WHEN NOT is_data THEN mx WHEN mx IS NULL THEN msg_time - bsum
+                         ELSE greatest(mx, msg_time - bsum) END AS m_after FROM d),
+kept AS (SELECT (msg_time // 3000) * 3000 AS window_start FROM e
+         WHERE is_data AND (wm_before IS NULL OR wm_before < (msg_time // 3000) * 3000 + 2999)),
+w AS (SELECT window_start, count(*) AS count FROM kept GROUP BY 1)
+SELECT w.window_start, w.count,
+       (SELECT min(seq) FROM e WHERE e.m_after - 3001 >= w.window_start + 2999) AS close_seq
+FROM w"""
+
+WINDOW_COLLECT_SQL = """SELECT (msg_time // 3000) * 3000 AS window_start, count(*) AS n,
+       list(struct_pack(seq := seq, msg_time := msg_time, value := value) ORDER BY seq) AS items
+FROM beat_messages WHERE value <> 'heartbeat' AND msg_time IS NOT NULL GROUP BY 1"""
+
+UNION_STREAMS_SQL = f"""WITH {_EVENTS}
+SELECT 'lines' AS source, seq, event_ms, word FROM events
+UNION ALL
+SELECT 'messages', seq, msg_time, value FROM beat_messages WHERE msg_time IS NOT NULL"""
+
+# Lower-casing follows full Unicode rules, in which U+0130 becomes "i" plus
+# U+0307; DuckDB's lower() maps it to "i" alone, so that mapping is spelled out.
+_WORDS = """
+words AS (
+  SELECT seq, unnest(range(len(w))) AS position, unnest(w) AS word
+  FROM (SELECT seq, list_filter(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+'), lambda x: x <> '') AS w
+        FROM text_lines))
+"""
+
+TOKENIZE_WORDS_SQL = f"WITH {_WORDS} SELECT seq, CAST(position AS INTEGER) AS position, word FROM words"
+
+TOKENIZE_SPACES_SQL = """WITH t AS (
+  SELECT seq, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, ' +$', '') = '' THEN []
+                   ELSE string_split(regexp_replace(line, ' +$', ''), ' ') END AS toks FROM text_lines)
+SELECT seq, CAST(unnest(range(len(toks))) AS INTEGER) AS position, unnest(toks) AS token FROM t"""
+
+TOKENIZE_RAW_SQL = """WITH t AS (
+  SELECT seq, CASE WHEN line = '' THEN [''] WHEN regexp_replace(line, '[^A-Za-z0-9_]+$', '') = '' THEN []
+                   ELSE regexp_split_to_array(regexp_replace(line, '[^A-Za-z0-9_]+$', ''), '[^A-Za-z0-9_]+')
+              END AS toks FROM text_lines)
+SELECT seq, CAST(unnest(range(len(toks))) AS INTEGER) AS position, unnest(toks) AS token FROM t"""
+
+RUNNING_WORD_COUNT_SQL = f"""WITH {_WORDS}
+SELECT seq, CAST(position AS INTEGER) AS position, word,
+       count(*) OVER (PARTITION BY word ORDER BY seq, position ROWS UNBOUNDED PRECEDING) AS running_count
+FROM words"""
+
+WORD_COUNT_WITH_TOTAL_SQL = f"""WITH {_WORDS}
+SELECT word, count(*) AS count, (SELECT count(*) FROM text_lines) AS lines FROM words GROUP BY word"""
+
+WORDLIST_JOIN_SQL = f"""WITH {_WORDS}
+SELECT seq, CAST(position AS INTEGER) AS position, word FROM words
+WHERE word IN ('ka', 'lo', 'mi', 'ren', 'tos', 'va', 'qui', 'ber', 'dan', 'so')"""
+
+WORD_COUNT_PER_MINUTE_SQL = """WITH w AS (
+  SELECT (epoch_us(arrival) // 1000 // 60000) * 60000 AS window_start,
+         unnest(list_filter(regexp_split_to_array(lower(replace(line, 'İ', 'i' || chr(775))), '[^a-z0-9_]+'), lambda x: x <> '')) AS word
+  FROM text_lines)
+SELECT window_start, word, count(*) AS count FROM w GROUP BY 1, 2"""
+
+PAGEVIEW_EXTRACT_SQL = """WITH f AS (SELECT seq, epoch_us(arrival) // 1000 AS arrival_ms, string_split(line, ',') AS p
+                          FROM behavior_lines)
+SELECT seq, p[1] || '-' || p[2] AS key, TRY_CAST(p[5] AS BIGINT) AS ts_s, arrival_ms FROM f
+WHERE len(p) >= 5 AND p[4] = 'pv' AND regexp_full_match(p[5], '[+-]?[0-9]+') AND TRY_CAST(p[5] AS BIGINT) IS NOT NULL"""
