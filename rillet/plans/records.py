@@ -15,6 +15,7 @@ from ..operators.lateness import window_start
 from ..operators.scan import Agg, bucket_of, carry
 from ..sources.broker import distinct_records
 from .common import feed_stats, table, topic
+from .sql_parts import as_object, int_field, records, str_field
 
 # Prefix of the search indexes metrics are written to: '<prefix>_<name>'.
 INDEX_PREFIX = "peter"
@@ -296,3 +297,166 @@ def movie_csv_ingest(spark: SparkSession, base_dir: str) -> DataFrame:
 def movie_genre_filter(spark: SparkSession, base_dir: str) -> DataFrame:
     """Movies listed in the Action genre."""
     return movie_csv_ingest(spark, base_dir).where(C.has_genre(F.col("genres"), GENRE))
+
+
+# Reference SQL (DuckDB) stating what each job returns.
+
+_STATUS = f"""
+st AS (
+  SELECT partition, "offset", arrival_us, arrival_ms, j IS NOT NULL AS is_object,
+         {str_field('j', 'employee')} AS employee, {str_field('j', 'status')} AS status,
+         {int_field('j', 'event_timestamp')} AS event_timestamp
+  FROM (SELECT *, {as_object()} AS j FROM ({records('status_records')})))
+"""
+
+DECODE_TYPED_JSON_SQL = f"""WITH {_STATUS}
+SELECT partition, "offset", employee, status, event_timestamp FROM st WHERE is_object"""
+
+_TOTALS = _STATUS + """,
+used AS (SELECT *, coalesce(employee, '') AS emp, lower(status) AS st_l FROM st
+         WHERE is_object AND status IS NOT NULL AND event_timestamp IS NOT NULL),
+ordered AS (SELECT *, max(event_timestamp) OVER (PARTITION BY emp ORDER BY arrival_us, partition, "offset"
+                  ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS max_before FROM used),
+kept AS (SELECT *, lag(st_l) OVER w AS p_status, lag(event_timestamp) OVER w AS p_time
+         FROM ordered WHERE max_before IS NULL OR event_timestamp > max_before
+         WINDOW w AS (PARTITION BY emp ORDER BY arrival_us, partition, "offset")),
+credited AS (SELECT *, coalesce(p_status, st_l) AS c_status, event_timestamp - coalesce(p_time, event_timestamp) AS gap
+             FROM kept),
+totals AS (SELECT emp AS employee, event_timestamp, c_status AS status,
+                  CAST(sum(gap) OVER (PARTITION BY emp, c_status ORDER BY arrival_us, partition, "offset"
+                       ROWS UNBOUNDED PRECEDING) AS BIGINT) AS duration_ms,
+                  emp || ':' || c_status AS label FROM credited)
+"""
+
+EMPLOYEE_STATUS_TOTALS_SQL = f"WITH {_TOTALS} SELECT employee, event_timestamp, status, duration_ms, label FROM totals"
+
+STATUS_TOTALS_TEXT_EXPORT_SQL = f"""WITH {_TOTALS}
+SELECT employee, event_timestamp, '(' || label || ',' || CAST(duration_ms AS VARCHAR) || ')' AS line FROM totals"""
+
+_PING_KEYS = f"""
+pk AS (
+  SELECT partition, "offset", value, arrival_us, arrival_ms,
+         CASE WHEN json_type(j, '$.deviceId') IN ('VARCHAR', 'BIGINT', 'UBIGINT', 'DOUBLE')
+              THEN json_extract_string(j, '$.deviceId') END AS device_id
+  FROM (SELECT *, {as_object()} AS j FROM ({records('ping_records')})))
+"""
+
+EXTRACT_JSON_KEY_SQL = f"""WITH {_PING_KEYS} SELECT partition, "offset", device_id, value FROM pk"""
+
+PING_PACKET_WINDOW_JOIN_SQL = f"""WITH {_PING_KEYS},
+pk_packets AS (
+  SELECT partition, "offset", arrival_ms, coalesce(json_extract_string(j, '$.equipment_number'), '') AS device,
+         {int_field('j', 'status', 'INTEGER')} AS status,
+         {int_field('j', 'package_time')} AS package_time, {int_field('j', 'package_date', 'INTEGER')} AS package_date
+  FROM (SELECT *, {as_object()} AS j FROM ({records('packet_records')})) WHERE j IS NOT NULL)
+SELECT p.device_id AS device, (p.arrival_ms // 5000) * 5000 AS window_start, p.partition AS ping_partition,
+       p."offset" AS ping_offset, k.partition AS packet_partition, k."offset" AS packet_offset, k.status
+FROM pk p JOIN pk_packets k ON p.device_id = k.device AND p.arrival_ms // 5000 = k.arrival_ms // 5000
+WHERE p.device_id IS NOT NULL AND k.status IS NOT NULL AND k.package_time IS NOT NULL AND k.package_date IS NOT NULL"""
+
+_METRICS = f"""
+m AS (
+  SELECT partition, "offset", arrival_ms, {str_field('j', 'name')} AS name, {int_field('j', 'timestamp')} AS ts,
+         coalesce(json_type(j, '$.fields'), 'NULL') IN ('OBJECT', 'NULL') AND
+         coalesce(json_type(j, '$.tags'), 'NULL') IN ('OBJECT', 'NULL') AS shape_ok
+  FROM (SELECT *, {as_object()} AS j FROM ({records('metric_records')})) WHERE j IS NOT NULL),
+metrics AS (SELECT * FROM m WHERE name IS NOT NULL AND ts IS NOT NULL AND shape_ok)
+"""
+
+METRIC_MINUTE_BATCHES_SQL = f"""WITH {_METRICS}
+SELECT (arrival_ms // 60000) * 60000 AS window_start, count(*) AS n FROM metrics GROUP BY 1"""
+
+REPLAY_FROM_TIME_SQL = f"""WITH r AS ({records('metric_records')}),
+s AS (SELECT partition, min("offset") AS s FROM r WHERE arrival_ms >= 1773014400000 GROUP BY 1)
+SELECT r.partition, r."offset", r.arrival_ms AS timestamp_ms, r.value FROM r JOIN s USING (partition)
+WHERE r."offset" >= s.s"""
+
+QUEUE_INGEST_DEDUP_SQL = """SELECT topic, partition, "offset", epoch_us("timestamp") // 1000 AS timestamp_ms, value
+FROM (SELECT *, row_number() OVER (PARTITION BY topic, partition, "offset") AS rn FROM metric_records) WHERE rn = 1"""
+
+_PAYMENTS = f"""
+pay AS (
+  SELECT partition, "offset", arrival_us, arrival_ms, {int_field('j', 'shop_id')} AS shop_id,
+         CASE WHEN regexp_full_match(json_extract_string(j, '$.amount'), '-?[0-9]+(\\.[0-9]{{1,2}})?')
+              THEN TRY_CAST(json_extract_string(j, '$.amount') AS DECIMAL(18, 2)) END AS amount,
+         {int_field('j', 'paid_create_time')} AS paid_create_time,
+         json_exists(j, '$.really_data') AS really_data
+  FROM (SELECT *, {as_object()} AS j FROM ({records('payment_records')})) WHERE j IS NOT NULL),
+used AS (SELECT * FROM pay WHERE shop_id IS NOT NULL AND amount IS NOT NULL)
+"""
+
+SLIDING_WINDOW_SUM_SQL = f"""WITH {_PAYMENTS},
+w AS (SELECT shop_id, amount, unnest([(arrival_ms // 30000) * 30000, (arrival_ms // 30000) * 30000 - 30000]) AS ws
+      FROM used)
+SELECT shop_id, ws AS window_start, ws + 60000 AS window_end, CAST(sum(amount) AS DECIMAL(18, 2)) AS amount,
+       count(*) AS n FROM w GROUP BY 1, 2"""
+
+COUNT_WINDOW_SUM_SQL = f"""WITH {_PAYMENTS},
+n AS (SELECT shop_id, amount, row_number() OVER (PARTITION BY shop_id ORDER BY arrival_us, partition, "offset") AS k
+      FROM used),
+g AS (SELECT shop_id, (k - 1) // 100 AS group_no, sum(amount) AS amount, count(*) AS c FROM n GROUP BY 1, 2)
+SELECT shop_id, group_no, CAST(amount AS DECIMAL(18, 2)) AS amount FROM g WHERE c = 100"""
+
+NO_PAYMENT_WINDOWS_SQL = f"""WITH {_PAYMENTS},
+u AS (SELECT * FROM pay WHERE paid_create_time IS NOT NULL),
+wm AS (SELECT *, max(paid_create_time) OVER (ORDER BY arrival_us, partition, "offset"
+                 ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 5000 AS watermark,
+              (paid_create_time // 1800000) * 1800000 AS ws FROM u),
+kept AS (SELECT * FROM wm WHERE watermark IS NULL OR watermark < ws + 1800000 - 1),
+c AS (SELECT ws, count(*) AS kept_rows, count(*) FILTER (WHERE NOT really_data) AS unflagged FROM kept GROUP BY ws)
+SELECT ws AS window_start, ws + 1800000 AS window_end, kept_rows, unflagged,
+       unflagged = 0 AND ((ws + 1800000 + 28800000) // 3600000) % 24 BETWEEN 8 AND 23 AS alert FROM c"""
+
+_STUDENTS = """
+s AS (SELECT student_id,
+             regexp_replace(name, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS name,
+             regexp_replace(password, '^[\\x00-\\x20]+|[\\x00-\\x20]+$', '', 'g') AS password,
+             CAST(coalesce(age, 0) AS INTEGER) AS age FROM students)
+"""
+
+STUDENT_TABLE_SCAN_SQL = f"WITH {_STUDENTS} SELECT student_id, name, password, age FROM s"
+STUDENT_AGE_SHIFT_SQL = f"WITH {_STUDENTS} SELECT student_id, name, age + 5 AS age FROM s"
+STUDENT_EVEN_FILTER_SQL = f"WITH {_STUDENTS} SELECT student_id, name, password, age FROM s WHERE student_id % 2 = 0"
+STUDENT_PARITY_ROUTES_SQL = f"""WITH {_STUDENTS}
+SELECT student_id, age, CASE WHEN student_id % 2 = 0 THEN 'even' ELSE 'odd' END AS label FROM s"""
+STUDENT_PROJECT_FIELDS_SQL = f"WITH {_STUDENTS} SELECT age, student_id FROM s"
+STUDENT_ROLLING_AGG_SQL = f"""WITH {_STUDENTS}
+SELECT student_id, age, sum(student_id) OVER w AS run_sum, min(student_id) OVER w AS run_min,
+       max(student_id) OVER w AS run_max FROM s
+WINDOW w AS (PARTITION BY age ORDER BY student_id ROWS UNBOUNDED PRECEDING)"""
+STUDENT_ROLLING_EXTREME_SQL = f"""WITH {_STUDENTS},
+b AS (SELECT student_id, age, max({{'m': coalesce(length(name), 0), 'neg': -student_id, 'name': name}}) OVER (
+        PARTITION BY age ORDER BY student_id ROWS UNBOUNDED PRECEDING) AS best FROM s)
+SELECT student_id, age, -best.neg AS best_id, best.name AS best_name FROM b"""
+STUDENT_ROLLING_FOLD_SQL = f"""WITH {_STUDENTS}
+SELECT age, '1' || string_agg('=' || CAST(student_id AS VARCHAR), '' ORDER BY student_id) AS folded,
+       count(*) AS n FROM s GROUP BY age"""
+STUDENT_ROLLING_REDUCE_SQL = f"""WITH RECURSIVE {_STUDENTS},
+o AS (SELECT *, row_number() OVER (PARTITION BY age ORDER BY student_id) AS k FROM s),
+f AS (SELECT age, k, CAST(student_id AS BIGINT) AS acc_id FROM o WHERE k = 1
+      UNION ALL
+      SELECT o.age, o.k, (f.acc_id + o.student_id) // 2 FROM f JOIN o ON o.age = f.age AND o.k = f.k + 1)
+SELECT f.age, f.acc_id,
+       (SELECT string_agg(coalesce(name, 'null'), '' ORDER BY student_id) FROM s WHERE s.age = f.age) AS acc_name,
+       (SELECT string_agg(coalesce(password, 'null'), '' ORDER BY student_id) FROM s WHERE s.age = f.age)
+         AS acc_password,
+       (SELECT count(*) FROM s WHERE s.age = f.age) AS n
+FROM f WHERE f.k = (SELECT max(k) FROM o WHERE o.age = f.age)"""
+
+_MOVIES = """
+mv AS (
+  SELECT file, line_no,
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$', 1) AS f0,
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$', 2) AS f1,
+         regexp_extract(line, '^("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)$', 3) AS f2,
+         regexp_full_match(line, '("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*),("(?:[^"]|"")*"|[^,"]*)') AS ok
+  FROM movie_lines WHERE line_no <> 1),
+movies AS (
+  SELECT file, line_no, CAST(f0 AS BIGINT) AS movie_id,
+         CASE WHEN starts_with(f1, '"') THEN replace(f1[2:-2], '""', '"') ELSE f1 END AS title, f2 AS genres
+  FROM mv WHERE ok AND regexp_full_match(f0, '[0-9]+') AND TRY_CAST(f0 AS BIGINT) IS NOT NULL)
+"""
+
+MOVIE_CSV_INGEST_SQL = f"WITH {_MOVIES} SELECT file, line_no, movie_id, title, genres FROM movies"
+MOVIE_GENRE_FILTER_SQL = f"""WITH {_MOVIES}
+SELECT file, line_no, movie_id, title, genres FROM movies WHERE list_contains(string_split(genres, '|'), 'Action')"""
