@@ -71,10 +71,15 @@ def landing(records: DataFrame) -> DataFrame:
             .select("partition", "offset", "arrival_ms", *PACKET_COLUMNS))
 
 
+def quarantine_rows(records: DataFrame) -> DataFrame:
+    """Records that are not packets, with the raw value and the reason (copies kept)."""
+    return (J.where_parsed(decode_packets(records), F.col("reason") != ACCEPTED)
+            .select("partition", "offset", "arrival_ms", "arrival_us", "value", "reason"))
+
+
 def quarantine(records: DataFrame) -> DataFrame:
     """Records that are not packets, with the raw value and the reason."""
-    return (J.where_parsed(decode_packets(records), F.col("reason") != ACCEPTED)
-            .select("partition", "offset", "arrival_ms", "value", "reason")
+    return (quarantine_rows(records).drop("arrival_us")
             .dropDuplicates(["partition", "offset"]))
 
 

@@ -33,7 +33,7 @@ def checkpoint_dir(spark: SparkSession) -> str:
     Streaming jobs keep their state below it, so a lost executor or a restarted
     job resumes from shared storage rather than a machine-local folder.
     """
-    path = spark.conf.get("spark.checkpoint.dir", None)
+    path = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not path:
         raise ValueError("spark.checkpoint.dir is not set; streaming state needs a shared folder")
     return path
