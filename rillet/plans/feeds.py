@@ -156,6 +156,21 @@ def pageview_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.pageview_extract(table(spark, base_dir, "behavior_lines"))
 
 
+DEDUP_TTL_MS = 60_000       # a kept page view suppresses repeats for one minute
+DEDUP_BOUND_MS = 1_001      # out-of-orderness bound of the page-view watermark
+
+
+def pageview_dedup_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
+    """First page view of each user-item key, repeats suppressed until it expires."""
+    from ..operators.dedup import expiring_dedup
+    lines = table(spark, base_dir, "behavior_lines")
+    views = T.pageview_extract(lines).withColumn("event_ms", F.col("ts_s") * 1000)
+    seq_w = feed_stats(lines, "seq").width
+    time_w = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).width
+    kept = expiring_dedup(views, "key", DEDUP_TTL_MS, DEDUP_BOUND_MS, seq_w, time_w)
+    return kept.select("seq", "key", "ts_s")
+
+
 # Reference SQL (DuckDB) stating what each job returns.
 
 _EVENTS = """
@@ -275,3 +290,19 @@ PAGEVIEW_EXTRACT_SQL = """WITH f AS (SELECT seq, epoch_us(arrival) // 1000 AS ar
                           FROM behavior_lines)
 SELECT seq, p[1] || '-' || p[2] AS key, TRY_CAST(p[5] AS BIGINT) AS ts_s, arrival_ms FROM f
 WHERE len(p) >= 5 AND p[4] = 'pv' AND regexp_full_match(p[5], '[+-]?[0-9]+') AND TRY_CAST(p[5] AS BIGINT) IS NOT NULL"""
+
+PAGEVIEW_DEDUP_TTL_SQL = """WITH RECURSIVE
+f AS (SELECT seq, epoch_us(arrival) // 1000 AS arrival_ms, string_split(line, ',') AS p FROM behavior_lines),
+views AS (SELECT seq, p[1] || '-' || p[2] AS key, TRY_CAST(p[5] AS BIGINT) AS ts_s,
+                 TRY_CAST(p[5] AS BIGINT) * 1000 AS event_ms, arrival_ms FROM f
+          WHERE len(p) >= 5 AND p[4] = 'pv' AND regexp_full_match(p[5], '[+-]?[0-9]+')
+            AND TRY_CAST(p[5] AS BIGINT) IS NOT NULL),
+wm AS (SELECT *, max(event_ms) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) - 1001 AS wm
+       FROM views),
+nxt AS (SELECT v.seq, (SELECT min(w.seq) FROM wm w WHERE w.key = v.key AND w.seq > v.seq
+                         AND (w.wm >= v.event_ms + 60000 OR w.arrival_ms >= v.arrival_ms + 60000)) AS nx
+        FROM wm v),
+chain AS (SELECT min(seq) AS seq FROM views GROUP BY key
+          UNION ALL
+          SELECT n.nx FROM chain c JOIN nxt n ON n.seq = c.seq WHERE n.nx IS NOT NULL)
+SELECT v.seq, v.key, v.ts_s FROM chain JOIN views v USING (seq)"""
