@@ -38,7 +38,8 @@ class Agg:
     """One scan aggregate: ``kind`` applied to ``expr`` over earlier rows.
 
     kind is one of ``max``, ``min``, ``sum``, ``count``, ``last`` (latest
-    non-null value), ``first`` (earliest non-null value).  ``max`` and ``min``
+    non-null value), ``first`` (earliest non-null value).  Over no rows
+    ``count`` is 0 and the others are NULL.  ``max`` and ``min``
     also work on structs, which gives arg-max style scans.
     """
 
@@ -125,7 +126,9 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
         return F.greatest(carried, local)
     if kind == "min":
         return F.least(carried, local)
-    if kind in ("sum", "count"):
+    if kind == "count":
+        return F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0))
+    if kind == "sum":
         return F.when(carried.isNull() & local.isNull(), None).otherwise(
             F.coalesce(carried, F.lit(0)) + F.coalesce(local, F.lit(0)))
     if kind == "last":

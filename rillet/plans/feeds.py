@@ -156,6 +156,20 @@ def pageview_extract(spark: SparkSession, base_dir: str) -> DataFrame:
     return T.pageview_extract(table(spark, base_dir, "behavior_lines"))
 
 
+HOUR_MS = 3_600_000
+EARLY_COUNT = 10            # fire after ten new events
+EARLY_INTERVAL_MS = 60_000  # or a minute of arrival time after the first pending event
+
+
+def early_fire_window(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Hourly word windows that fire early after ten events or a minute, and at the end."""
+    from ..operators.triggers import early_fire_windows
+    lines = table(spark, base_dir, "timed_lines")
+    ev = T.parse_timed_lines(lines)
+    horizon = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).horizon
+    return early_fire_windows(ev, "word", HOUR_MS, EARLY_COUNT, EARLY_INTERVAL_MS, horizon)
+
+
 DEDUP_TTL_MS = 60_000       # a kept page view suppresses repeats for one minute
 DEDUP_BOUND_MS = 1_001      # out-of-orderness bound of the page-view watermark
 
