@@ -116,3 +116,29 @@ def test_split_scan_equals_plain_scan_with_a_hot_key(spark):
         out = carry(df.withColumn("b", bucket_of("seq", width)), ["k"], "b", ["seq"], aggs, split=split)
         got = {r.seq: (r.mx, r.sm, r.ls, r.fs, r.n) for r in out.collect()}
         assert got == want
+
+
+def test_normalize_dates_round_trip_and_errors(spark):
+    from rillet.operators.calendar import normalize_dates
+    rows = [("2021-12-26 13:45:07",), ("2021-12-26",), ("Sun Dec 26 13:45:07 UTC 2021",),
+            ("2021-12-26 13:45:07.5 and more",), ("2026-02-30 10:00:00",), ("n/a",), ("",),
+            ("Sun Dec 26 13:45:07 CST 2021",)]
+    out = normalize_dates(spark.createDataFrame(rows, "t string"), "t", zones={"CST": 8 * 3_600_000})
+    got = {r.t: (r.day_key, r.epoch_s, r.text) for r in out.collect()}
+    assert got["2021-12-26 13:45:07"] == (20211226, 1640526307, "2021/12/26")
+    assert got["2021-12-26"] == (20211226, 1640476800, "2021/12/26")
+    assert got["Sun Dec 26 13:45:07 UTC 2021"] == got["2021-12-26 13:45:07"]
+    assert got["2021-12-26 13:45:07.5 and more"] == got["2021-12-26 13:45:07"]
+    assert got["Sun Dec 26 13:45:07 CST 2021"][1] == 1640526307 - 8 * 3600
+    for bad in ("2026-02-30 10:00:00", "n/a", ""):
+        assert got[bad] == (0, 0, "")
+
+
+def test_calendar_worked_example(spark):
+    from rillet.operators.calendar import calendar_enrich
+    out = calendar_enrich(spark.createDataFrame([(20211226,), (20210230,)], "d int"), "d").collect()
+    good = [r for r in out if r.d == 20211226][0]
+    assert (good.weekday, good.weekday_name, good.weekday_cn, good.quarter_key, good.week_sun, good.week_mon,
+            good.days_in_month) == (0, "Sunday", "星期日", 202104, 1, 52, 31)
+    bad = [r for r in out if r.d == 20210230][0]
+    assert (bad.weekday, bad.weekday_name, bad.week_sun) == (-1, "", -1)
