@@ -95,3 +95,35 @@ def field_decimal(obj, name: str, scale: int = 2, precision: int = 18) -> Column
 def has_field(obj, name: str) -> Column:
     """True when the object has the key, whatever its value (JSON null included)."""
     return F.try_variant_get(_c(obj), _path(name), "variant").isNotNull()
+
+
+CORRUPT = "_corrupt_record"
+
+
+def object_fields(value, names: list[str]) -> Column:
+    """One strict JSON parse of the body into a struct of the named top-level fields as text.
+
+    Strings come unquoted, other values as their JSON text.  The struct's
+    ``_corrupt_record`` is set when the body is not one well-formed JSON value
+    of object type; see :func:`is_object`.
+    """
+    schema = "struct<" + ",".join(f"`{n}`:string" for n in [*names, CORRUPT]) + ">"
+    return F.from_json(_c(value), schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
+                                            "columnNameOfCorruptRecord": CORRUPT})
+
+
+def is_object(value, fields) -> Column:
+    """True when the body parsed by :func:`object_fields` is a JSON object."""
+    f = _c(fields)
+    return (_c(value).rlike(r"^[ \t\r\n]*\{") & f.isNotNull() & f[CORRUPT].isNull())
+
+
+def integer_text(text, dtype: str = "bigint") -> Column:
+    """A field's text as an integer when it is written as a decimal integer, else NULL."""
+    t = _c(text)
+    return F.when(t.rlike(INTEGER_TEXT), t.try_cast(dtype))
+
+
+def sent_as_string(value, name: str) -> Column:
+    """True when the body sends the field ``name`` as a JSON string."""
+    return _c(value).rlike('"' + name + r'"\s*:\s*"')
