@@ -1,4 +1,7 @@
-"""Operators on small hand-built rows, against worked examples and brute-force models."""
+"""Operators on small hand-built rows, against worked examples and brute-force models.
+
+All packets, pings, events and texts below are made up for the tests.
+"""
 
 import random
 
