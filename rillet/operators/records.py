@@ -7,56 +7,74 @@ from pyspark.sql import functions as F
 
 from ..functions import json as J
 
-_NUMBER_KIND = r"^(TINYINT|SMALLINT|INT|BIGINT|FLOAT|DOUBLE|DECIMAL)"
 ARRIVAL = ["partition", "offset", "arrival_ms", "arrival_us"]
 
 
-def string_or_number(obj, name: str) -> Column:
-    """A field that is a string (as is) or a number (its JSON text); else NULL."""
-    kind = J.field_kind(obj, name)
-    return F.when((kind == "STRING") | kind.rlike(_NUMBER_KIND), J.field_text(obj, name))
+_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+
+
+def _fields(records: DataFrame, names: list[str]) -> DataFrame:
+    """Parse each body once into text fields (see :func:`rillet.functions.json.object_fields`)."""
+    return records.withColumn("__o", J.object_fields(F.col("value"), names))
+
+
+def _string(name: str) -> Column:
+    """The field when the body sends it as a JSON string."""
+    return F.when(J.sent_as_string(F.col("value"), name), F.col("__o")[name])
+
+
+def string_or_number(name: str) -> Column:
+    """The field when it is a string (as is) or a number (its JSON text); else NULL."""
+    text = F.col("__o")[name]
+    return F.when(J.sent_as_string(F.col("value"), name) | text.rlike(_NUMBER_TEXT), text)
+
+
+def _is_object() -> Column:
+    return J.is_object(F.col("value"), F.col("__o"))
 
 
 def decode_pings(records: DataFrame) -> DataFrame:
     """Liveness pings: records whose value is an object with a usable ``deviceId``."""
-    obj = J.parse_json_object(F.col("value"))
-    return (records.select(*ARRIVAL, "value", string_or_number(obj, "deviceId").alias("device_id"))
-            .where(F.col("device_id").isNotNull()))
+    df = _fields(records, ["deviceId"])
+    df = df.select(*ARRIVAL, "value", F.when(_is_object(), string_or_number("deviceId")).alias("device_id"),
+                   F.spark_partition_id().alias("__task"))
+    return J.where_parsed(df, F.col("device_id").isNotNull())
 
 
 def ping_keys(records: DataFrame) -> DataFrame:
     """Every record keyed by the top-level ``deviceId`` of its value (NULL when none)."""
-    obj = J.parse_json_object(F.col("value"))
-    return records.select("partition", "offset", string_or_number(obj, "deviceId").alias("device_id"),
-                          "value")
+    df = _fields(records, ["deviceId"])
+    return df.select("partition", "offset",
+                     F.when(_is_object(), string_or_number("deviceId")).alias("device_id"), "value")
 
 
 def decode_payments(records: DataFrame) -> DataFrame:
-    """Payment messages with typed fields; ``obj`` is NULL for non-objects."""
-    obj = "__obj"
-    df = records.withColumn(obj, J.parse_json_object(F.col("value")))
+    """Payment messages with typed fields."""
+    df = _fields(records, ["order_id", "shop_id", "paid_create_time", "system_timestamp",
+                           "num_or_timestamp", "amount"])
+    o = F.col("__o")
+    amount = o["amount"]
     return df.select(
         *ARRIVAL,
-        (F.col(obj).isNotNull()).alias("is_object"),
-        J.field_string(obj, "order_id").alias("order_id"),
-        J.field_integer(obj, "shop_id").alias("shop_id"),
-        J.field_integer(obj, "paid_create_time").alias("paid_create_time"),
-        J.field_integer(obj, "system_timestamp").alias("system_timestamp"),
-        J.field_text(obj, "num_or_timestamp").alias("num_or_timestamp"),
-        J.field_decimal(obj, "amount").alias("amount"),
-        J.has_field(obj, "really_data").alias("really_data"))
+        _is_object().alias("is_object"),
+        F.when(_is_object(), _string("order_id")).alias("order_id"),
+        J.integer_text(o["shop_id"]).alias("shop_id"),
+        J.integer_text(o["paid_create_time"]).alias("paid_create_time"),
+        J.integer_text(o["system_timestamp"]).alias("system_timestamp"),
+        o["num_or_timestamp"].alias("num_or_timestamp"),
+        F.when(amount.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), amount.try_cast("decimal(18,2)")).alias("amount"),
+        (_is_object() & F.col("value").rlike(r'"really_data"\s*:')).alias("really_data"))
 
 
 def decode_status_messages(records: DataFrame) -> DataFrame:
     """Staff status messages: employee and status as strings, integer time."""
-    obj = "__obj"
-    df = records.withColumn(obj, J.parse_json_object(F.col("value")))
+    df = _fields(records, ["employee", "status", "event_timestamp"])
     return df.select(
         *ARRIVAL, "value",
-        F.col(obj).isNotNull().alias("is_object"),
-        J.field_string(obj, "employee").alias("employee"),
-        J.field_string(obj, "status").alias("status"),
-        J.field_integer(obj, "event_timestamp").alias("event_timestamp"))
+        _is_object().alias("is_object"),
+        _string("employee").alias("employee"),
+        _string("status").alias("status"),
+        J.integer_text(F.col("__o")["event_timestamp"]).alias("event_timestamp"))
 
 
 def decode_keyed(records: DataFrame, key_field: str) -> DataFrame:
