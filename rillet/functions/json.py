@@ -23,7 +23,7 @@ def _c(col) -> Column:
 def is_blank(value) -> Column:
     """True when the message body is null, empty or only white space."""
     v = _c(value)
-    return v.isNull() | (F.trim(F.regexp_replace(v, r"\s", "")) == "")
+    return v.isNull() | v.rlike(r"^\s*\z")
 
 
 def parse_json_object(value) -> Column:

@@ -18,8 +18,19 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 
 
 def topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
-    """A landed broker topic stored as ``<base_dir>/<name>.parquet``."""
-    return read_landed(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+    """A landed broker topic stored as ``<base_dir>/<name>.parquet``.
+
+    Decoding JSON bodies is the costly step of most jobs.  When the files
+    split into fewer scan tasks than the cluster has cores (a small topic in
+    few row groups), the records are spread round-robin first so the decode
+    uses every core; a large topic already scans in many tasks and is read
+    as is.
+    """
+    records = read_landed(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
+    cores = spark.sparkContext.defaultParallelism
+    if records.rdd.getNumPartitions() < cores:
+        records = records.repartition(cores)
+    return records
 
 
 @dataclass(frozen=True)
