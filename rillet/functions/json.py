@@ -32,19 +32,13 @@ def parse_json_object(value) -> Column:
     return F.when(v.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(v))
 
 
-def parsed_once(df, value: str, name: str):
-    """Add column ``name``: the parsed object of ``value``, computed once per row.
+def where_parsed(df, condition: Column):
+    """Filter a frame whose projection of parsed fields carries ``__task``.
 
-    Filters on fields of the object would otherwise be pushed below the
-    projection that parses it and parse the message once per field.  A
-    non-deterministic column (``__task``) in the same projection keeps such
-    filters above it; filter with :func:`where_parsed`, which drops it.
+    Filters on parsed fields would otherwise be pushed below the projection
+    that parses the body and parse it once per field; the non-deterministic
+    ``__task`` column (``spark_partition_id()``) keeps them above it.
     """
-    return df.withColumns({name: parse_json_object(F.col(value)), "__task": F.spark_partition_id()})
-
-
-def where_parsed(df, condition: Column):
-    """Filter rows of a :func:`parsed_once` frame without re-parsing per field."""
     return df.where(condition & (F.col("__task") >= 0)).drop("__task")
 
 
@@ -82,21 +76,7 @@ def field_integer(obj, name: str, dtype: str = "bigint") -> Column:
     return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
 
-def field_decimal(obj, name: str, scale: int = 2, precision: int = 18) -> Column:
-    """A field as DECIMAL(precision, scale) when it is a plain decimal number.
-
-    Accepts bare or quoted numbers with at most ``scale`` decimals.
-    """
-    text = field_text(obj, name)
-    pattern = r"^-?[0-9]+(\.[0-9]{1,%d})?\z" % scale
-    return F.when(text.rlike(pattern), text.try_cast(f"decimal({precision},{scale})"))
-
-
-def has_field(obj, name: str) -> Column:
-    """True when the object has the key, whatever its value (JSON null included)."""
-    return F.try_variant_get(_c(obj), _path(name), "variant").isNotNull()
-
-
+# Name of the text field that holds a body which is not one JSON object.
 CORRUPT = "_corrupt_record"
 
 

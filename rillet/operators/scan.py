@@ -21,7 +21,6 @@ watermark over a whole feed) without moving the feed into a single task.
 
 from __future__ import annotations
 
-import math
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -47,22 +46,6 @@ class Agg:
     expr: Column
 
 
-def bucket_width(df: DataFrame, col: str, rows_per_bucket: int = DEFAULT_ROWS_PER_BUCKET,
-                 minimum: int = 1) -> int:
-    """Bucket width for ``col`` so that a bucket holds about ``rows_per_bucket`` rows.
-
-    Uses the global row count and value span.  A key that holds a fraction f of
-    all rows gets about ``f * rows_per_bucket`` rows per bucket when its rows
-    are spread over the span, so even the hottest key is split into many tasks.
-    Runs one small aggregate job (three numbers come back).
-    """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"), F.max(col).alias("hi")).first()
-    if not row or not row["n"] or row["lo"] is None:
-        return max(minimum, 1)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    return max(minimum, int(math.ceil(span * rows_per_bucket / row["n"])))
-
-
 def bucket_of(col, width: int | None) -> Column:
     """Bucket index of an ordering value (floor division, so negatives work).
 

@@ -103,7 +103,8 @@ def union_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = table(spark, base_dir, "beat_messages").where(F.col("msg_time").isNotNull())
     b = msgs.select(F.lit("messages").alias("source"), "seq", F.col("msg_time").alias("event_ms"),
                     F.col("value").alias("word"))
-    return a.unionByName(b)
+    from ..operators.routing import union_all
+    return union_all(a, b)
 
 
 def _lines(spark, base_dir):
