@@ -145,3 +145,11 @@ def test_calendar_worked_example(spark):
             good.days_in_month) == (0, "Sunday", "星期日", 202104, 1, 52, 31)
     bad = [r for r in out if r.d == 20210230][0]
     assert (bad.weekday, bad.weekday_name, bad.week_sun) == (-1, "", -1)
+
+
+def test_tick_grid_chunks_cover_every_tick_once(spark):
+    starts = spark.createDataFrame([("a", 0), ("b", 5500), ("c", 20000)], "d string, s bigint")
+    grid = X.tick_grid(starts, "s", 1000, 12001, chunk=3).collect()
+    got = sorted((r.d, r.tick) for r in grid)
+    want = sorted([("a", t) for t in range(0, 12001, 1000)] + [("b", t) for t in range(5500, 12001, 1000)])
+    assert got == want
