@@ -6,17 +6,19 @@ The join is exact and has three steps.
    rarest in the whole corpus are listed, enough of them that two similar sets share a
    listed one.  Nodes of similar size that share one are candidates for each other, and
    connected candidates form a cluster.
-2. Inside a cluster the shingles are hashed into groups, and the count of shingles in each
-   group makes a point of each node.  An R-tree holds the points.  Two sets share at most
-   the sum over all groups of the smaller count, so a search descends only where this sum,
-   taken with a subtree's largest counts, can still reach the threshold.
-3. The pairs that are left are verified on their whole shingle sets.  Nodes that are already
+2. The shingles of each set are hashed into groups, and the count of shingles in each group
+   makes a point of its node.  Two sets share at most the sum over all groups of the smaller
+   count.  An R-tree over a cluster's points is searched for each node; the search descends
+   only where this sum, taken with a subtree's largest counts, can still reach the threshold.
+   The pairs that it finds split the cluster into smaller ones.
+3. Only then are texts brought together, a smaller cluster at a time.  The pairs that the
+   tree finds there are verified on their whole shingle sets.  Nodes that are already
    connected are not compared again, so copies are never expanded into all pairs.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
@@ -36,9 +38,12 @@ COUNTERS = 1 << 20
 SLICES = 64
 #: Groups of keys for each shuffle partition.
 GROUPS_A_PARTITION = 4
-#: Nodes and shingles of a cluster that one task compares with as many others.
+#: Nodes and shingles of a cluster that are compared with as many others at once.
 TILE_NODES = 512
 TILE_SHINGLES = 1 << 20
+#: Shingles for each group of a point, about, and the bounds of the number of groups.
+A_GROUP = 8
+LEAST_GROUPS, MOST_GROUPS = 16, 4096
 #: Children of a node of the R-tree.
 FAN = 16
 
@@ -73,6 +78,15 @@ def _node(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def group_counts(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
+    """The point of each set: how many of its shingles fall into each group, more groups for larger sets."""
+    size = np.diff(offsets)
+    number = 1 << np.log2(np.clip(size // A_GROUP, LEAST_GROUPS, MOST_GROUPS)).astype(np.int64)
+    first = np.append(0, np.cumsum(number))
+    cells = np.repeat(first[:-1], size) + (hashes >> np.uint64(32)).astype(np.int64) % np.repeat(number, size)
+    return np.split(np.bincount(cells, minlength=first[-1]).astype("<u2"), first[1:-1])
+
+
 def _listed(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
     """The listed shingles of each set, and the number of its set.
 
@@ -90,7 +104,7 @@ def _listed(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent
 
 
 def _candidates(docs: DataFrame, percent: int) -> DataFrame:
-    """Rows (id, node, size) of all documents and rows (node, other) of candidate pairs, in one table."""
+    """Rows (id, node, size, point) of all documents and rows (node, other) of candidate pairs, in one table."""
     session = docs.sparkSession
     counts = session.sparkContext.broadcast(_counts(docs))
     buckets = GROUPS_A_PARTITION * int(session.conf.get("spark.sql.shuffle.partitions"))
@@ -102,7 +116,9 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
                 hashes, offsets = distinct(*shingles(*utf8(batch.column("text").slice(start, end - start)), SIZE))
                 node, size = _node(hashes, offsets), np.diff(offsets)
                 ids = batch.column("id").slice(start, end - start).to_numpy()
-                rows = [(int(node[0]) % buckets, None, np.stack([ids, node, size], 1).astype("<i8").tobytes())]
+                points = np.concatenate(group_counts(hashes, offsets)).tobytes()
+                packed = np.concatenate([[len(ids)], ids, node, size]).astype("<i8").tobytes() + points
+                rows = [(int(node[0]) % buckets, None, squeeze.compress(packed))]
                 keys, owner = _listed(hashes, offsets, counts.value, percent)
                 _, firsts = np.unique(node, return_index=True)
                 keep = np.isin(owner, firsts)
@@ -121,9 +137,15 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
                                       ["bucket", "listed", "docs"])
 
     def match(group: pa.Table) -> pa.Table:
-        docs = [np.frombuffer(d.as_py(), "<i8").reshape(-1, 3) for d in group["docs"].drop_null()]
-        docs = np.concatenate([np.zeros((0, 3), np.int64), *docs])
-        plain, found = zstandard.ZstdDecompressor(), []
+        plain, found, parts = zstandard.ZstdDecompressor(), [], []
+        for packed in group["docs"].drop_null():
+            raw = plain.decompress(packed.as_py())
+            n = int(np.frombuffer(raw, "<i8", 1)[0])
+            ids, node, size = np.frombuffer(raw, "<i8", 3 * n, 8).reshape(3, n)
+            number = 1 << np.log2(np.clip(size // A_GROUP, LEAST_GROUPS, MOST_GROUPS)).astype(np.int64)
+            at = 8 + 24 * n + 2 * np.append(0, np.cumsum(number))
+            parts.append(pa.table([ids, node, size, pa.nulls(n, pa.int64()), [raw[a:b] for a, b in zip(at[:-1], at[1:])]],
+                                  schema=schema))
         for packed in group["listed"].drop_null():
             raw = plain.decompress(packed.as_py())
             n = len(raw) // 16
@@ -138,25 +160,23 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
             close = np.flatnonzero((key[1:] == key[:-1]) & (node[1:] != node[:-1])
                                    & (100 * size[:-1] >= percent * size[1:]))
             pairs = np.unique(np.sort(np.stack([node[close], node[close + 1]], 1), axis=1), axis=0)
-        none = [None] * len(pairs)
-        return pa.table([pa.array(docs[:, 0].tolist() + none, pa.int64()), np.append(docs[:, 1], pairs[:, 0]),
-                         pa.array(docs[:, 2].tolist() + none, pa.int64()),
-                         pa.array([None] * len(docs) + pairs[:, 1].tolist(), pa.int64())],
-                        ["id", "node", "size", "other"])
+        none = pa.nulls(len(pairs), pa.int64())
+        parts.append(pa.table([none, pairs[:, 0], none, pairs[:, 1], pa.nulls(len(pairs), pa.binary())], schema=schema))
+        return pa.concat_tables(parts)
 
+    schema = pa.schema([(name, pa.int64()) for name in ("id", "node", "size", "other")] + [("point", pa.binary())])
     packed = docs.mapInArrow(cut, "bucket long, listed binary, docs binary")
-    return packed.groupBy("bucket").applyInArrow(match, "id long, node long, size long, other long")
+    return packed.groupBy("bucket").applyInArrow(match, "id long, node long, size long, other long, point binary")
 
 
 class CountTree:
     """An R-tree over the counts of hashed shingles, packed from the leaves up."""
 
-    def __init__(self, hashes: np.ndarray, offsets: np.ndarray, percent: int) -> None:
-        self.percent, self.sizes = percent, np.diff(offsets)
-        groups = 1 << int(np.clip(np.log2(self.sizes.mean() / 8 + 1), 4, 9))
-        owner = np.repeat(np.arange(len(self.sizes)), self.sizes)
-        cells = owner * groups + (hashes >> np.uint64(32)).astype(np.int64) % groups
-        self.points = np.bincount(cells, minlength=len(self.sizes) * groups).reshape(-1, groups)
+    def __init__(self, points: list[np.ndarray], sizes: np.ndarray, percent: int) -> None:
+        self.percent, self.sizes = percent, sizes
+        # Counts of many groups add up to those of fewer.
+        groups = min(map(len, points))
+        self.points = np.array([p.reshape(-1, groups).sum(0, dtype=np.int64) for p in points])
         self.order = np.argsort(self.sizes, kind="stable")
         # Each level has the largest counts and the smallest size below each of its nodes.
         self.levels = [(self.points[self.order], self.sizes[self.order])]
@@ -178,64 +198,111 @@ class CountTree:
         return self.order[nodes]
 
 
-def links(hashes: np.ndarray, offsets: np.ndarray, side: np.ndarray, percent: int = LEAST_PERCENT) -> list[tuple[int, int]]:
+def links(tree: CountTree, side: np.ndarray, shared: Callable[[int, np.ndarray], np.ndarray] | None = None
+          ) -> list[tuple[int, int]]:
     """Pairs of similar sets that connect all sets connected by similar pairs.
 
-    If ``side`` has two values, only sets of different sides are compared.
+    ``shared`` counts the common shingles of one set and some others; without it, all pairs
+    that the tree can't exclude count as similar.  If ``side`` has two values, only sets of
+    different sides are compared.
     """
-    tree, sizes = CountTree(hashes, offsets, percent), np.diff(offsets)
-    names, place = np.unique(hashes, return_inverse=True)
-    mine, group, found = np.zeros(len(names), bool), np.arange(len(sizes)), []
+    group, found, sizes = np.arange(len(side)), [], tree.sizes
     two = side.min() != side.max()
     for one in np.flatnonzero(side == side[0]):
         near = tree.near(one)
         near = near[(side[near] != side[one]) if two else (near > one)]
         near = near[group[near] != group[one]]
-        if not len(near):
-            continue
-        own = place[offsets[one]:offsets[one + 1]]
-        mine[own] = True
-        ends = np.cumsum(sizes[near])
-        other = place[np.repeat(offsets[near] - ends + sizes[near], sizes[near]) + np.arange(ends[-1])]
-        shared = np.add.reduceat(mine[other], ends - sizes[near], dtype=np.int64)
-        mine[own] = False
-        for other in near[100 * shared >= percent * (sizes[one] + sizes[near] - shared)]:
+        if len(near) and shared:
+            common = shared(one, near)
+            near = near[100 * common >= tree.percent * (sizes[one] + sizes[near] - common)]
+        for other in near:
             if group[other] != group[one]:
                 found.append((int(one), int(other)))
                 group[group == group[other]] = group[one]
     return found
 
 
-def _links(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
-    """Similar pairs (a, b) of nodes inside clusters (node, root); ``nodes`` has (node, first, size)."""
+class Sets:
+    """Shingle sets whose common shingles can be counted."""
+
+    def __init__(self, hashes: np.ndarray, offsets: np.ndarray) -> None:
+        names, self.place = np.unique(hashes, return_inverse=True)
+        self.offsets, self.sizes, self.mine = offsets, np.diff(offsets), np.zeros(len(names), bool)
+
+    def shared(self, one: int, others: np.ndarray) -> np.ndarray:
+        own, size = self.place[self.offsets[one]:self.offsets[one + 1]], self.sizes[others]
+        ends = np.cumsum(size)
+        self.mine[own] = True
+        found = self.mine[self.place[np.repeat(self.offsets[others] - ends + size, size) + np.arange(ends[-1])]]
+        self.mine[own] = False
+        return np.add.reduceat(found, ends - size, dtype=np.int64)
+
+
+def _tiled(nodes: DataFrame, clusters: DataFrame) -> DataFrame:
+    """Add ``home``, ``block`` and ``tile`` to the nodes of clusters (node, root).
+
+    A large cluster is cut into tiles, and every two tiles meet in a block.  Blocks that share
+    a home are handled one after another.
+    """
     members = nodes.join(clusters, "node")
-    tiles = (members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("size"))
-             .select("root", F.ceil(F.greatest(F.col("n") / TILE_NODES, F.col("size") / TILE_SHINGLES)).alias("tiles")))
-    # A large cluster is cut into tiles, and every two tiles meet in a task.
-    tile = F.pmod(F.xxhash64("node"), F.col("tiles"))
-    groups = GROUPS_A_PARTITION * int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    placed = (members.join(tiles, "root").withColumn("tile", tile)
-              .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
-              .select("first", "node", "tile", F.xxhash64("root", F.least("tile", "with"), F.greatest("tile", "with"))
-                      .alias("block")))
-    rows = (docs.join(placed, docs["id"] == placed["first"])
-            .select(F.pmod("block", F.lit(groups)).alias("home"), "block", "tile", "node", "text"))
+    tiles = (members.groupBy("root").agg(F.count(F.lit(1)).alias("n"), F.sum("size").alias("all"))
+             .select("root", F.ceil(F.greatest(F.col("n") / TILE_NODES, F.col("all") / TILE_SHINGLES)).alias("tiles")))
+    groups = GROUPS_A_PARTITION * int(nodes.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    block = F.xxhash64("root", F.least("tile", "with"), F.greatest("tile", "with"))
+    return (members.join(tiles, "root").withColumn("tile", F.pmod(F.xxhash64("node"), F.col("tiles")))
+            .withColumn("with", F.explode(F.sequence(F.lit(0).cast("long"), F.col("tiles") - 1)))
+            .withColumn("block", block).withColumn("home", F.pmod("block", F.lit(groups))).drop("root", "tiles", "with"))
+
+
+def _blocks(group: pa.Table) -> Iterator[pa.Table]:
+    """The blocks of a home, their rows in a fixed order."""
+    group = group.sort_by([("block", "ascending"), ("tile", "ascending"), ("node", "ascending")]).combine_chunks()
+    block = group["block"].to_numpy()
+    edges = np.flatnonzero(np.append(True, block[1:] != block[:-1])) if len(block) else []
+    for start, end in zip(edges, np.append(edges[1:], len(block)).astype(int)):
+        if end - start > 1:
+            yield group.slice(start, end - start)
+
+
+def _pairs(found: list[tuple[int, int]]) -> pa.Table:
+    return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
+
+
+def _possible(nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Pairs (a, b) of nodes inside clusters that their points leave possible, enough to connect all such."""
 
     def compare(group: pa.Table) -> pa.Table:
-        group = group.sort_by([("block", "ascending"), ("tile", "ascending"), ("node", "ascending")]).combine_chunks()
-        texts, node, tile = group["text"].combine_chunks(), group["node"].to_numpy(), group["tile"].to_numpy()
-        block, found = group["block"].to_numpy(), []
-        edges = np.flatnonzero(np.append(True, block[1:] != block[:-1]))
-        for start, end in zip(edges.tolist(), np.append(edges[1:], len(block)).tolist()):
-            hashes, offsets = distinct(*shingles(*utf8(texts.slice(start, end - start)), SIZE))
-            # An id that repeats with another text brings rows that are not of this node.
-            own = _node(hashes, offsets) == node[start:end]
-            hashes, size, at = hashes[np.repeat(own, np.diff(offsets))], np.diff(offsets)[own], start + np.flatnonzero(own)
-            if len(at) > 1:
-                pairs = links(hashes, np.append(0, np.cumsum(size)), tile[at], percent)
-                found += [(node[at[a]], node[at[b]]) for a, b in pairs]
-        return pa.table(list(np.array(found, np.int64).reshape(-1, 2).T), ["a", "b"])
+        found = []
+        for rows in _blocks(group):
+            points = [np.frombuffer(p.as_py(), "<u2") for p in rows["point"]]
+            node = rows["node"].to_numpy()
+            tree = CountTree(points, rows["size"].to_numpy(), percent)
+            found += [(node[a], node[b]) for a, b in links(tree, rows["tile"].to_numpy())]
+        return _pairs(found)
+
+    rows = _tiled(nodes, clusters).select("home", "block", "tile", "node", "size", "point")
+    return rows.groupBy("home").applyInArrow(compare, "a long, b long")
+
+
+def _similar(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
+    """Similar pairs (a, b) of nodes inside clusters, enough to connect all such."""
 
+    def compare(group: pa.Table) -> pa.Table:
+        found = []
+        for rows in _blocks(group):
+            hashes, offsets = distinct(*shingles(*utf8(rows["text"].combine_chunks()), SIZE))
+            # An id that repeats with another text brings rows that are not of this node.
+            own = _node(hashes, offsets) == rows["node"].to_numpy()
+            if own.sum() > 1:
+                size = np.diff(offsets)
+                hashes, offsets = hashes[np.repeat(own, size)], np.append(0, np.cumsum(size[own]))
+                node, tile = rows["node"].to_numpy()[own], rows["tile"].to_numpy()[own]
+                tree = CountTree(group_counts(hashes, offsets), np.diff(offsets), percent)
+                found += [(node[a], node[b]) for a, b in links(tree, tile, Sets(hashes, offsets).shared)]
+        return _pairs(found)
+
+    placed = _tiled(nodes.drop("point"), clusters)
+    rows = docs.join(placed, docs["id"] == placed["first"]).select("home", "block", "tile", "node", "text")
     return rows.groupBy("home").applyInArrow(compare, "a long, b long")
 
 
@@ -251,10 +318,12 @@ def groups(docs: DataFrame, percent: int = LEAST_PERCENT) -> DataFrame:
     """
     docs = docs.where("id is not null").select(F.col("id").cast("long").alias("id"), "text")
     found = saved(_candidates(docs, percent))
-    rows = found.where("id is not null").select("id", "node", "size")
-    nodes = rows.where("size > 0").groupBy("node").agg(F.min("id").alias("first"), F.first("size").alias("size"))
+    rows = found.where("id is not null")
+    nodes = rows.where("size > 0").groupBy("node").agg(
+        F.min("id").alias("first"), F.first("size").alias("size"), F.min("point").alias("point"))
     clusters = components(found.where("id is null").select(F.col("node").alias("a"), F.col("other").alias("b")))
-    roots = components(_links(docs, nodes, clusters, percent))
+    clusters = components(_possible(nodes, clusters, percent))
+    roots = components(_similar(docs, nodes, clusters, percent))
     known = nodes.join(roots, "node", "left").select("node", "first", F.coalesce("root", "node").alias("root"))
     least = known.groupBy("root").agg(F.min("first").alias("component"))
     known = known.join(least, "root").select("node", "component")

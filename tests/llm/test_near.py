@@ -60,7 +60,7 @@ def test_tree_search_never_misses_a_similar_set():
     sets = [np.unique(np.append(rng.choice(base, rng.integers(50, 400), replace=False),
                                 rng.integers(0, 1 << 63, rng.integers(0, 40)).astype(np.uint64))) for _ in range(300)]
     offsets = np.append(0, np.cumsum([len(s) for s in sets]))
-    tree = near.CountTree(np.concatenate(sets), offsets, 80)
+    tree = near.CountTree(near.group_counts(np.concatenate(sets), offsets), np.diff(offsets), 80)
     assert len(tree.levels) > 2
     for i in range(0, 300, 7):
         found = set(tree.near(i).tolist())
