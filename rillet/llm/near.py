@@ -40,10 +40,9 @@ SLICES = 64
 GROUPS_A_PARTITION = 4
 #: Nodes and shingles of a cluster that are compared with as many others at once.
 TILE_NODES = 512
-TILE_SHINGLES = 1 << 20
-#: Shingles for each group of a point, about, and the bounds of the number of groups.
-A_GROUP = 8
-LEAST_GROUPS, MOST_GROUPS = 16, 4096
+TILE_SHINGLES = 1 << 21
+#: Least number of groups of a point.  A group gets two to four shingles on average, so a count fits in a byte.
+LEAST_GROUPS = 16
 #: Children of a node of the R-tree.
 FAN = 16
 
@@ -78,13 +77,18 @@ def _node(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
     return mix(total[offsets[1:]] - total[offsets[:-1]] + np.diff(offsets).astype(np.uint64)).view(np.int64)
 
 
+def _groups(size: np.ndarray) -> np.ndarray:
+    """The number of groups for sets of such sizes, a power of two."""
+    return 1 << np.log2(np.maximum(size // 2, LEAST_GROUPS)).astype(np.int64)
+
+
 def group_counts(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
     """The point of each set: how many of its shingles fall into each group, more groups for larger sets."""
     size = np.diff(offsets)
-    number = 1 << np.log2(np.clip(size // A_GROUP, LEAST_GROUPS, MOST_GROUPS)).astype(np.int64)
+    number = _groups(size)
     first = np.append(0, np.cumsum(number))
     cells = np.repeat(first[:-1], size) + (hashes >> np.uint64(32)).astype(np.int64) % np.repeat(number, size)
-    return np.split(np.bincount(cells, minlength=first[-1]).astype("<u2"), first[1:-1])
+    return np.split(np.bincount(cells, minlength=first[-1]).astype(np.uint8), first[1:-1])
 
 
 def _listed(hashes: np.ndarray, offsets: np.ndarray, counts: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
@@ -142,8 +146,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
             raw = plain.decompress(packed.as_py())
             n = int(np.frombuffer(raw, "<i8", 1)[0])
             ids, node, size = np.frombuffer(raw, "<i8", 3 * n, 8).reshape(3, n)
-            number = 1 << np.log2(np.clip(size // A_GROUP, LEAST_GROUPS, MOST_GROUPS)).astype(np.int64)
-            at = 8 + 24 * n + 2 * np.append(0, np.cumsum(number))
+            at = 8 + 24 * n + np.append(0, np.cumsum(_groups(size)))
             parts.append(pa.table([ids, node, size, pa.nulls(n, pa.int64()), [raw[a:b] for a, b in zip(at[:-1], at[1:])]],
                                   schema=schema))
         for packed in group["listed"].drop_null():
@@ -176,7 +179,7 @@ class CountTree:
         self.percent, self.sizes = percent, sizes
         # Counts of many groups add up to those of fewer.
         groups = min(map(len, points))
-        self.points = np.array([p.reshape(-1, groups).sum(0, dtype=np.int64) for p in points])
+        self.points = np.array([p.reshape(-1, groups).sum(0, dtype=np.uint16) for p in points])
         self.order = np.argsort(self.sizes, kind="stable")
         # Each level has the largest counts and the smallest size below each of its nodes.
         self.levels = [(self.points[self.order], self.sizes[self.order])]
@@ -191,7 +194,7 @@ class CountTree:
         nodes = np.arange(len(self.levels[-1][1]))
         for most, least in reversed(self.levels):
             nodes = nodes[nodes < len(least)]
-            shared = np.minimum(most[nodes], own).sum(1)
+            shared = np.minimum(most[nodes], own).sum(1, dtype=np.int64)
             nodes = nodes[(100 + self.percent) * shared >= self.percent * (size + least[nodes])]
             if most is not self.levels[0][0]:
                 nodes = (nodes[:, None] * FAN + np.arange(FAN)).ravel()
@@ -274,7 +277,7 @@ def _possible(nodes: DataFrame, clusters: DataFrame, percent: int) -> DataFrame:
     def compare(group: pa.Table) -> pa.Table:
         found = []
         for rows in _blocks(group):
-            points = [np.frombuffer(p.as_py(), "<u2") for p in rows["point"]]
+            points = [np.frombuffer(p.as_py(), np.uint8) for p in rows["point"]]
             node = rows["node"].to_numpy()
             tree = CountTree(points, rows["size"].to_numpy(), percent)
             found += [(node[a], node[b]) for a, b in links(tree, rows["tile"].to_numpy())]

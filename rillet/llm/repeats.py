@@ -108,7 +108,7 @@ def _cut(ids: np.ndarray, checks: np.ndarray, texts: pa.Array,
     run, count, bucket = run[order], count[order], bucket[order]
     doc, low = owner[window[run]], starts[window[run]]
     size = ends[window[run] + count + WINDOW - 2] - low
-    squeeze, packed = zstandard.ZstdCompressor(level=1), []
+    squeeze, packed = zstandard.ZstdCompressor(level=3), []
     edges = np.flatnonzero(np.append(True, bucket[1:] != bucket[:-1])) if len(bucket) else []
     for a, b in zip(edges, np.append(edges[1:], len(bucket)).astype(int)):
         offsets = np.cumsum(size[a:b])
