@@ -24,7 +24,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import distinct, pieces, shingles, utf8
+from .words import pieces, shingle_sets, shingles, utf8
 
 #: Words in a shingle.
 SIZE = 5
@@ -81,7 +81,7 @@ def sketch_length(size: int, percent: int) -> int:
 
 
 def index(ids: pa.Array, texts: pa.Array, percent: int = LEAST_PERCENT) -> Index:
-    hashes, offsets = distinct(*shingles(*utf8(texts), SIZE))
+    hashes, offsets = shingle_sets(texts, SIZE)
     size = np.diff(offsets)
     keep = [sketch_length(int(n), percent) if n else 0 for n in size]
     # The shingles of an item are sorted, so its smallest hashes come first.

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 
 from .components import components
 from .shared import saved
-from .words import distinct, mix, pieces, shingles, utf8
+from .words import distinct, mix, pieces, shingle_sets, shingles, utf8
 
 #: Words in a shingle, and the least similarity in percent.
 SIZE = 5
@@ -293,7 +293,7 @@ def _similar(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: in
     def compare(group: pa.Table) -> pa.Table:
         found = []
         for rows in _blocks(group):
-            hashes, offsets = distinct(*shingles(*utf8(rows["text"].combine_chunks()), SIZE))
+            hashes, offsets = shingle_sets(rows["text"].combine_chunks(), SIZE)
             # An id that repeats with another text brings rows that are not of this node.
             own = _node(hashes, offsets) == rows["node"].to_numpy()
             if own.sum() > 1:

@@ -141,3 +141,10 @@ def distinct(hashes: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.nd
     fresh[offsets[:-1][np.diff(offsets) > 0]] = True
     kept = np.concatenate([[0], np.cumsum(fresh)])
     return hashes[fresh], kept[offsets]
+
+
+def shingle_sets(column: pa.Array, size: int) -> tuple[np.ndarray, np.ndarray]:
+    """The sorted distinct shingles of each text of a column, and len(column) + 1 offsets."""
+    parts = [distinct(*shingles(*utf8(column.slice(start, end - start)), size)) for start, end in pieces(column)]
+    counts = np.concatenate([np.zeros(1, np.int64), *(np.diff(offsets) for _, offsets in parts)])
+    return np.concatenate([np.zeros(0, np.uint64), *(hashes for hashes, _ in parts)]), np.cumsum(counts)
