@@ -101,7 +101,9 @@ def mix(docs: DataFrame, weights: list[float], share: float, most: float = 2.0,
 
     spread = F.xxhash64("id", F.lit(seed))
     placed = (sized.join(quotas.withColumnRenamed("quota", "_seats"), "source_key")
-              .withColumn("_shard", F.pmod(spread, F.ceil(F.col("_docs") / SHARD_DOCS))))
+              .withColumn("_shard", F.pmod(spread, F.ceil(F.col("_docs") / SHARD_DOCS)))
+              # Without this the join's partitioning by source would serve the windows too.
+              .repartition("source_key", "_shard"))
     shard = Window.partitionBy("source_key", "_shard")
     in_order = shard.orderBy(F.xxhash64("id", F.lit(seed + 1)), "id", "size")
     placed = placed.withColumns({
