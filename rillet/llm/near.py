@@ -41,7 +41,7 @@ GROUPS_A_PARTITION = 4
 #: Nodes and shingles of a cluster that are compared with as many others at once.
 TILE_NODES = 512
 TILE_SHINGLES = 1 << 21
-#: Least number of groups of a point.  A group gets two to four shingles on average, so a count fits in a byte.
+#: Least number of groups of a point.  A group gets one or two shingles on average, so a count fits in a byte.
 LEAST_GROUPS = 16
 #: Children of a node of the R-tree.
 FAN = 16
@@ -56,11 +56,13 @@ def _counts(docs: DataFrame) -> np.ndarray:
             for start, end in pieces(batch.column("text")):
                 hashes, _ = shingles(*utf8(batch.column("text").slice(start, end - start)), SIZE)
                 total += np.bincount((hashes % np.uint64(COUNTERS)).astype(np.int64), minlength=COUNTERS)
-        yield pa.record_batch([pa.array(range(SLICES)), pa.array([x.tobytes() for x in np.split(total, SLICES)])],
-                              ["slice", "counts"])
+        squeeze = zstandard.ZstdCompressor(level=1)
+        packed = [squeeze.compress(x.tobytes()) for x in np.split(total, SLICES)]
+        yield pa.record_batch([pa.array(range(SLICES)), pa.array(packed)], ["slice", "counts"])
 
     def add(group: pa.Table) -> pa.Table:
-        total = sum(np.frombuffer(c.as_py(), np.int64) for c in group["counts"])
+        plain = zstandard.ZstdDecompressor()
+        total = sum(np.frombuffer(plain.decompress(c.as_py()), np.int64) for c in group["counts"])
         return pa.table([group["slice"][:1], pa.array([total.tobytes()])], ["slice", "counts"])
 
     schema = "slice long, counts binary"
@@ -79,7 +81,7 @@ def _node(hashes: np.ndarray, offsets: np.ndarray) -> np.ndarray:
 
 def _groups(size: np.ndarray) -> np.ndarray:
     """The number of groups for sets of such sizes, a power of two."""
-    return 1 << np.log2(np.maximum(size // 2, LEAST_GROUPS)).astype(np.int64)
+    return 1 << np.log2(np.maximum(size, LEAST_GROUPS)).astype(np.int64)
 
 
 def group_counts(hashes: np.ndarray, offsets: np.ndarray) -> list[np.ndarray]:
