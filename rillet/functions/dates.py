@@ -36,7 +36,7 @@ def day_key(ms, offset_ms: int = 0) -> Column:
 
 def key_to_date(key) -> Column:
     """DATE of a ``yyyyMMdd`` integer; NULL for impossible dates such as 20210230."""
-    return F.try_to_date(F.lpad(_c(key).cast("string"), 8, "0"), "yyyyMMdd")
+    return F.when(_c(key).between(0, 99_999_999), F.try_to_date(F.lpad(_c(key).cast("string"), 8, "0"), "yyyyMMdd"))
 
 
 def hour_at(ms, offset_ms: int = 0) -> Column:

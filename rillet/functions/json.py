@@ -1,8 +1,9 @@
 """Column functions for decoding JSON message bodies.
 
-Values are parsed once into Spark's VARIANT type with ``try_parse_json``, which
-is strict JSON (no single quotes, no truncated objects) and keeps each field's
-JSON kind, so a number and a quoted number can be told apart where it matters.
+A body is parsed once, as the first element of an array that ends in a marker.  So it
+counts as an object only if it is one whole JSON object: text after it, a second object or
+``NaN`` break the array or move the marker.  Fields whose JSON kind matters are kept as
+VARIANT, which tells a number from a quoted number and top-level fields from nested ones.
 """
 
 from __future__ import annotations
@@ -26,12 +27,6 @@ def is_blank(value) -> Column:
     return v.isNull() | v.rlike(r"^\s*\z")
 
 
-def parse_json_object(value) -> Column:
-    """VARIANT of the body when it is one JSON object, else NULL."""
-    v = _c(value)
-    return F.when(v.rlike(r"^[ \t\r\n]*\{"), F.try_parse_json(v))
-
-
 def where_parsed(df, condition: Column):
     """Filter a frame whose projection of parsed fields carries ``__task``.
 
@@ -42,68 +37,65 @@ def where_parsed(df, condition: Column):
     return df.where(condition & (F.col("__task") >= 0)).drop("__task")
 
 
-def field_kind(obj, name: str) -> Column:
-    """JSON kind of a top-level field as Spark names it (STRING, BIGINT, ...)."""
-    return F.schema_of_variant(F.try_variant_get(_c(obj), _path(name), "variant"))
+_END = "__end"
 
 
-def _path(name: str) -> str:
-    return "$['" + name.replace("'", "\\'") + "']"
+def _with_marker(value) -> Column:
+    return F.concat(F.lit("["), _c(value), F.lit(',{"' + _END + '":"e"}]'))
 
 
-def field_text(obj, name: str) -> Column:
-    """A field as text: strings as is, other values as their JSON text.
+_STRICT = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "mode": "PERMISSIVE"}
 
-    NULL when the field is absent or JSON null.
+
+def object_fields(value, names: list[str], typed: list[str] = ()) -> Column:
+    """One strict parse of the body: an array whose first element has the top-level fields.
+
+    Fields in ``names`` are text: strings unquoted, other values as their JSON text.  Those in
+    ``typed`` are VARIANT.  Use :func:`first_object` for the fields and :func:`is_object` to
+    tell whether the body is an object at all.
     """
-    return F.try_variant_get(_c(obj), _path(name), "string")
+    fields = [f"`{n}`:string" for n in [*names, _END]] + [f"`{n}`:variant" for n in typed]
+    return F.from_json(_with_marker(value), f"array<struct<{','.join(fields)}>>", _STRICT)
 
 
-def field_string(obj, name: str) -> Column:
-    """A field only when it is a JSON string, else NULL."""
-    o = _c(obj)
-    sub = F.try_variant_get(o, _path(name), "variant")
-    return F.when(F.schema_of_variant(sub) == "STRING", F.try_variant_get(o, _path(name), "string"))
+def object_map(value) -> Column:
+    """Like :func:`object_fields`, with all top-level fields as a map of texts."""
+    return F.from_json(_with_marker(value), "array<map<string,string>>", _STRICT)
 
 
-def field_integer(obj, name: str, dtype: str = "bigint") -> Column:
-    """A field as an integer when it is a bare number or quoted digits.
+def first_object(parsed) -> Column:
+    """The body's fields in a parse of :func:`object_fields` or :func:`object_map`."""
+    return F.get(_c(parsed), F.lit(0))
 
-    Decimals, exponents, booleans, blanks and values that overflow ``dtype``
-    give NULL.
-    """
-    text = field_text(obj, name)
-    return F.when(text.rlike(INTEGER_TEXT), text.try_cast(dtype))
 
+def is_object(value, parsed) -> Column:
+    """True when the body parsed by :func:`object_fields` or :func:`object_map` is one JSON object."""
+    p = _c(parsed)
+    return F.coalesce(_c(value).rlike(r"^[ \t\r\n]*\{") & (F.size(p) == 2)
+                      & (F.get(p, F.lit(1))[_END] == "e"), F.lit(False))
 
-# Name of the text field that holds a body which is not one JSON object.
-CORRUPT = "_corrupt_record"
 
+def kind(field: Column) -> Column:
+    """JSON kind of a VARIANT field as Spark names it (STRING, BIGINT, VOID, ...); NULL when absent."""
+    return F.schema_of_variant(field)
 
-def object_fields(value, names: list[str]) -> Column:
-    """One strict JSON parse of the body into a struct of the named top-level fields as text.
 
-    Strings come unquoted, other values as their JSON text.  The struct's
-    ``_corrupt_record`` is set when the body is not one well-formed JSON value
-    of object type; see :func:`is_object`.
-    """
-    schema = "struct<" + ",".join(f"`{n}`:string" for n in [*names, CORRUPT]) + ">"
-    return F.from_json(_c(value), schema, {"allowSingleQuotes": "false", "mode": "PERMISSIVE",
-                                            "columnNameOfCorruptRecord": CORRUPT})
+def text(field: Column) -> Column:
+    """A VARIANT field as text; NULL when absent, null, an object or an array."""
+    return F.try_variant_get(field, "$", "string")
+
+
+def string(field: Column) -> Column:
+    """A VARIANT field only when it is a JSON string, else NULL."""
+    return F.when(kind(field) == "STRING", text(field))
 
 
-def is_object(value, fields) -> Column:
-    """True when the body parsed by :func:`object_fields` is a JSON object."""
-    f = _c(fields)
-    return (_c(value).rlike(r"^[ \t\r\n]*\{") & f.isNotNull() & f[CORRUPT].isNull())
+def integer(field: Column, dtype: str = "bigint") -> Column:
+    """A VARIANT field as an integer when it is a bare integer or quoted digits, else NULL."""
+    return F.when(kind(field).isin("STRING", "BIGINT"), integer_text(text(field), dtype))
 
 
 def integer_text(text, dtype: str = "bigint") -> Column:
     """A field's text as an integer when it is written as a decimal integer, else NULL."""
     t = _c(text)
     return F.when(t.rlike(INTEGER_TEXT), t.try_cast(dtype))
-
-
-def sent_as_string(value, name: str) -> Column:
-    """True when the body sends the field ``name`` as a JSON string."""
-    return _c(value).rlike('"' + name + r'"\s*:\s*"')

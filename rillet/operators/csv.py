@@ -5,8 +5,9 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-# One CSV field: quoted (commas literal, "" is one quote) or plain.
-_FIELD = r'("(?:[^"]|"")*"|[^,"]*)'
+# One CSV field: quoted (commas literal, "" is one quote) or plain.  The possessive
+# groups never step back, so long titles need no deep recursion.
+_FIELD = r'("[^"]*+(?:""[^"]*+)*+"|[^,"]*+)'
 
 
 def parse_csv_fields(lines: DataFrame, n_fields: int, line: str = "line") -> DataFrame:
@@ -28,9 +29,9 @@ def unquote(col) -> Column:
 def movies(lines: DataFrame) -> DataFrame:
     """Typed movie rows from raw CSV lines, skipping headers and invalid lines."""
     df = parse_csv_fields(lines.where(F.col("line_no") != 1), 3)
-    return (df.where(F.col("__ok") & F.col("f0").rlike(r"^[0-9]+\z"))
+    return (df.where("__ok").withColumn("f0", unquote("f0")).where(F.col("f0").rlike(r"^[0-9]+\z"))
             .select("file", "line_no", F.col("f0").try_cast("bigint").alias("movie_id"),
-                    unquote("f1").alias("title"), F.col("f2").alias("genres"))
+                    unquote("f1").alias("title"), unquote("f2").alias("genres"))
             .where(F.col("movie_id").isNotNull()))
 
 

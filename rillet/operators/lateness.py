@@ -26,7 +26,7 @@ ON_TIME, TOLERATED, DROPPED = "on_time", "tolerated", "dropped"
 
 def window_start(ts, size_ms: int) -> F.Column:
     c = F.col(ts) if isinstance(ts, str) else ts
-    return (F.floor(c / F.lit(size_ms)) * F.lit(size_ms)).cast("long")
+    return c.cast("long") - F.pmod(c.cast("long"), F.lit(size_ms).cast("long"))
 
 
 def watermark_before(df: DataFrame, order: list[str], bucket_col: str, event: str,

@@ -37,16 +37,17 @@ def decode_packets(records: DataFrame, value: str = "value") -> DataFrame:
     field as sent, ``''`` when absent; ``ip`` is set only when it is a string.
     """
     obj = "__obj"
-    df = records.withColumn(obj, J.object_fields(F.col(value), PACKET_COLUMNS))
-    o = F.col(obj)
+    names = [name for name in PACKET_COLUMNS if name != "ip"]
+    df = records.withColumn(obj, J.object_fields(F.col(value), names, typed=["ip"]))
+    o = J.first_object(obj)
     typed = {
         "equipment_number": F.coalesce(o["equipment_number"], F.lit("")),
         "package_time": J.integer_text(o["package_time"], "bigint"),
         "package_date": J.integer_text(o["package_date"], "int"),
         "status": J.integer_text(o["status"], "int"),
-        "ip": F.when(J.sent_as_string(F.col(value), "ip"), o["ip"]),
+        "ip": J.string(o["ip"]),
         **{name: J.integer_text(o[name], dtype) for name, dtype in _INT_FIELDS.items()},
-        "__is_object": J.is_object(F.col(value), o),
+        "__is_object": J.is_object(F.col(value), obj),
     }
     # Fields are extracted in one projection; __task keeps later filters above it.
     df = df.select(*records.columns, *[c.alias(n) for n, c in typed.items()],

@@ -10,32 +10,29 @@ from ..functions import json as J
 ARRIVAL = ["partition", "offset", "arrival_ms", "arrival_us"]
 
 
-_NUMBER_TEXT = r"^-?[0-9]+(\.[0-9]+)?([eE][+-]?[0-9]+)?\z"
+def _fields(records: DataFrame, names: list[str], typed: list[str]) -> DataFrame:
+    """Parse each body once (see :func:`rillet.functions.json.object_fields`)."""
+    return records.withColumn("__o", J.object_fields(F.col("value"), names, typed))
 
 
-def _fields(records: DataFrame, names: list[str]) -> DataFrame:
-    """Parse each body once into text fields (see :func:`rillet.functions.json.object_fields`)."""
-    return records.withColumn("__o", J.object_fields(F.col("value"), names))
-
-
-def _string(name: str) -> Column:
-    """The field when the body sends it as a JSON string."""
-    return F.when(J.sent_as_string(F.col("value"), name), F.col("__o")[name])
+def _field(name: str) -> Column:
+    return J.first_object("__o")[name]
 
 
 def string_or_number(name: str) -> Column:
-    """The field when it is a string (as is) or a number (its JSON text); else NULL."""
-    text = F.col("__o")[name]
-    return F.when(J.sent_as_string(F.col("value"), name) | text.rlike(_NUMBER_TEXT), text)
+    """A typed field when it is a string (as is) or a number (its JSON text); else NULL."""
+    field = _field(name)
+    number = J.kind(field).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
+    return F.when((J.kind(field) == "STRING") | number, J.text(field))
 
 
 def _is_object() -> Column:
-    return J.is_object(F.col("value"), F.col("__o"))
+    return J.is_object(F.col("value"), "__o")
 
 
 def decode_pings(records: DataFrame) -> DataFrame:
     """Liveness pings: records whose value is an object with a usable ``deviceId``."""
-    df = _fields(records, ["deviceId"])
+    df = _fields(records, [], ["deviceId"])
     df = df.select(*ARRIVAL, "value", F.when(_is_object(), string_or_number("deviceId")).alias("device_id"),
                    F.spark_partition_id().alias("__task"))
     return J.where_parsed(df, F.col("device_id").isNotNull())
@@ -43,38 +40,38 @@ def decode_pings(records: DataFrame) -> DataFrame:
 
 def ping_keys(records: DataFrame) -> DataFrame:
     """Every record keyed by the top-level ``deviceId`` of its value (NULL when none)."""
-    df = _fields(records, ["deviceId"])
+    df = _fields(records, [], ["deviceId"])
     return df.select("partition", "offset",
                      F.when(_is_object(), string_or_number("deviceId")).alias("device_id"), "value")
 
 
 def decode_payments(records: DataFrame) -> DataFrame:
     """Payment messages with typed fields."""
-    df = _fields(records, ["order_id", "shop_id", "paid_create_time", "system_timestamp",
-                           "num_or_timestamp", "amount"])
-    o = F.col("__o")
+    df = _fields(records, ["shop_id", "paid_create_time", "system_timestamp",
+                           "num_or_timestamp", "amount"], ["order_id", "really_data"])
+    o = J.first_object("__o")
     amount = o["amount"]
     return df.select(
         *ARRIVAL,
         _is_object().alias("is_object"),
-        F.when(_is_object(), _string("order_id")).alias("order_id"),
+        F.when(_is_object(), J.string(o["order_id"])).alias("order_id"),
         J.integer_text(o["shop_id"]).alias("shop_id"),
         J.integer_text(o["paid_create_time"]).alias("paid_create_time"),
         J.integer_text(o["system_timestamp"]).alias("system_timestamp"),
         o["num_or_timestamp"].alias("num_or_timestamp"),
         F.when(amount.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), amount.try_cast("decimal(18,2)")).alias("amount"),
-        (_is_object() & F.col("value").rlike(r'"really_data"\s*:')).alias("really_data"))
+        (_is_object() & o["really_data"].isNotNull()).alias("really_data"))
 
 
 def decode_status_messages(records: DataFrame) -> DataFrame:
-    """Staff status messages: employee and status as strings, integer time."""
-    df = _fields(records, ["employee", "status", "event_timestamp"])
+    """Staff status messages: employee as sent, status when it is a string, integer time."""
+    df = _fields(records, ["employee", "event_timestamp"], ["status"])
     return df.select(
         *ARRIVAL, "value",
         _is_object().alias("is_object"),
-        _string("employee").alias("employee"),
-        _string("status").alias("status"),
-        J.integer_text(F.col("__o")["event_timestamp"]).alias("event_timestamp"))
+        _field("employee").alias("employee"),
+        J.string(_field("status")).alias("status"),
+        J.integer_text(_field("event_timestamp")).alias("event_timestamp"))
 
 
 def decode_keyed(records: DataFrame, key_field: str) -> DataFrame:
@@ -83,18 +80,12 @@ def decode_keyed(records: DataFrame, key_field: str) -> DataFrame:
     Adds ``key`` (``''`` when the field is absent), ``fields`` and
     ``rejected`` (true when the value is not a JSON object).
     """
-    parsed = F.from_json(F.col("value"), "map<string,string>",
-                         {"allowSingleQuotes": "false", "mode": "PERMISSIVE"})
-    obj = J.parse_json_object(F.col("value"))
-    df = records.where(~J.is_blank(F.col("value"))).withColumns({
-        "__obj": obj,
-    })
-    df = df.withColumns({
-        "fields": F.when(F.col("__obj").isNotNull(), parsed),
-        "key": F.coalesce(J.field_text("__obj", key_field), F.lit("")),
-        "rejected": F.col("__obj").isNull(),
-    })
-    return df.drop("__obj")
+    df = records.where(~J.is_blank(F.col("value"))).withColumn("__o", J.object_map(F.col("value")))
+    return df.withColumns({
+        "fields": F.when(_is_object(), J.first_object("__o")),
+        "key": F.coalesce(F.when(_is_object(), _field(key_field)), F.lit("")),
+        "rejected": ~_is_object(),
+    }).drop("__o")
 
 
 METRIC_SCHEMA = "name STRING, timestamp BIGINT, fields MAP<STRING, VARIANT>, tags MAP<STRING, STRING>"
@@ -108,29 +99,24 @@ def decode_metrics(records: DataFrame) -> DataFrame:
     Adds ``is_metric``; ``json`` re-encodes the metric with exactly the keys
     name, timestamp, fields and tags.
     """
-    obj = "__obj"
-    df = records.withColumn(obj, J.parse_json_object(F.col("value")))
-
-    def obj_or_empty(name):
-        kind = J.field_kind(obj, name)
-        sub = F.try_variant_get(F.col(obj), f"$.{name}", "variant")
-        return kind, sub
-
-    fk, fsub = obj_or_empty("fields")
-    tk, tsub = obj_or_empty("tags")
-    fields_ok = fk.isNull() | fk.startswith("OBJECT") | (fk == "VOID")
-    tags_ok = tk.isNull() | tk.startswith("OBJECT") | (tk == "VOID")
-    fields = F.coalesce(F.try_variant_get(fsub, "$", "map<string,variant>"),
-                        F.create_map().cast("map<string,variant>"))
-    tags_v = F.coalesce(F.try_variant_get(tsub, "$", "map<string,variant>"),
-                        F.create_map().cast("map<string,variant>"))
-    tags = F.transform_values(tags_v, lambda k, v: F.try_variant_get(v, "$", "string"))
+    df = _fields(records, [], ["name", "timestamp", "fields", "tags"])
+
+    def values(name: str) -> Column:
+        return F.coalesce(F.try_variant_get(_field(name), "$", "map<string,variant>"),
+                          F.create_map().cast("map<string,variant>"))
+
+    def object_or_absent(name: str) -> Column:
+        return _field(name).isNull() | J.kind(_field(name)).startswith("OBJECT")
+
+    tags = F.transform_values(values("tags"), lambda k, v: F.try_variant_get(v, "$", "string"))
     df = df.select(
         *ARRIVAL, "value",
-        J.field_string(obj, "name").alias("name"),
-        J.field_integer(obj, "timestamp").alias("timestamp"),
-        fields.alias("fields"), tags.alias("tags"),
-        (F.col(obj).isNotNull() & fields_ok & tags_ok).alias("__shape_ok"))
+        J.string(_field("name")).alias("name"),
+        J.integer(_field("timestamp")).alias("timestamp"),
+        values("fields").alias("fields"), tags.alias("tags"),
+        (_is_object() & object_or_absent("fields") & object_or_absent("tags")).alias("__shape_ok"),
+        F.spark_partition_id().alias("__task"))
+    df = J.where_parsed(df, F.lit(True))
     df = df.withColumn("is_metric", F.col("__shape_ok") & F.col("name").isNotNull()
                        & F.col("timestamp").isNotNull()).drop("__shape_ok")
     return df.withColumn("json", F.when(F.col("is_metric"), F.to_json(F.struct(

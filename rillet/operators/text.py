@@ -81,3 +81,8 @@ def pageview_extract(lines: DataFrame, behavior: str = "pv") -> DataFrame:
             .select("seq", F.concat_ws("-", "__u", "__i").alias("key"),
                     F.col("__ts").try_cast("bigint").alias("ts_s"), "arrival_ms")
             .where(F.col("ts_s").isNotNull()))
+
+
+def timed_views(views: DataFrame) -> DataFrame:
+    """Page views with their time as ``event_ms``; a time too large for milliseconds drops the view."""
+    return views.withColumn("event_ms", F.try_multiply("ts_s", F.lit(1000))).where("event_ms is not null")

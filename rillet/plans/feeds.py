@@ -179,7 +179,7 @@ def pageview_dedup_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
     """First page view of each user-item key, repeats suppressed until it expires."""
     from ..operators.dedup import expiring_dedup
     lines = table(spark, base_dir, "behavior_lines")
-    views = T.pageview_extract(lines).withColumn("event_ms", F.col("ts_s") * 1000)
+    views = T.timed_views(T.pageview_extract(lines))
     seq_w = feed_stats(lines, "seq").width
     time_w = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).width
     kept = expiring_dedup(views, "key", DEDUP_TTL_MS, DEDUP_BOUND_MS, seq_w, time_w)
