@@ -16,6 +16,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import zstandard
 from pyspark.sql import Column, DataFrame
 
 from .labelled import collected, sample
@@ -67,8 +68,10 @@ def term_counts(data: np.ndarray, at: np.ndarray) -> np.ndarray:
 
 
 def _unit(x: np.ndarray) -> np.ndarray:
-    length = np.linalg.norm(x, axis=1, keepdims=True)
-    return np.divide(x, length, out=np.zeros_like(x), where=length > 1e-9)
+    """Scale the rows of ``x`` in place to length 1; rows of zeros stay."""
+    length = np.sqrt(np.einsum("ij,ij->i", x, x))[:, None]
+    x /= np.where(length > 1e-9, length, np.inf)
+    return x
 
 
 def _blocks(column: pa.Array) -> Iterator[np.ndarray]:
@@ -78,8 +81,9 @@ def _blocks(column: pa.Array) -> Iterator[np.ndarray]:
 
 
 def _counted(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    squeeze = zstandard.ZstdCompressor(level=1)
     for batch in batches:
-        packed = [row.astype(np.uint32).tobytes() for block in _blocks(batch.column("text")) for row in block]
+        packed = [squeeze.compress(row.astype("<u4").tobytes()) for block in _blocks(batch.column("text")) for row in block]
         yield pa.record_batch([batch.column("id"), batch.column("label"), pa.array(packed, pa.binary())],
                               ["id", "label", "counts"])
 
@@ -94,12 +98,16 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", learn: Colum
     rows = sample(docs, labels, label, most, learn)
     kind = dict(rows.dtypes)["id"]
     table = collected(rows.mapInArrow(_counted, f"id {kind}, label int, counts binary"))
-    counts = np.array([np.frombuffer(c.as_py(), np.uint32) for c in table["counts"]], np.float32)
-    return _learn(counts.reshape(-1, TERMS), table["label"].to_numpy().astype(np.float32))
+    plain, counts = zstandard.ZstdDecompressor(), np.empty((len(table), TERMS), np.float32)
+    for row, packed in zip(counts, table["counts"]):
+        row[:] = np.frombuffer(plain.decompress(packed.as_py()), "<u4")
+    return _learn(counts, table["label"].to_numpy().astype(np.float32))
 
 
 def _weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
-    return _unit(np.log1p(counts).astype(np.float32) * weights)
+    rows = np.log1p(counts, dtype=np.float32)
+    rows *= weights
+    return _unit(rows)
 
 
 def _learn(counts: np.ndarray, labels: np.ndarray) -> Model:
