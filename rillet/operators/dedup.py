@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 
 from ..session import checkpoint_dir
 from .lateness import watermark_before
-from .scan import Agg, bucket_of, carry
+from .scan import Agg, carry, with_bucket
 
 
 def _stage(df: DataFrame, root: str, name: str) -> DataFrame:
@@ -34,7 +34,7 @@ def _stage(df: DataFrame, root: str, name: str) -> DataFrame:
     return df.sparkSession.read.parquet(path)
 
 
-def _first_at_least(views: DataFrame, probes: DataFrame, key: str, width: int | None,
+def _first_at_least(views: DataFrame, probes: DataFrame, key: str, cuts: list[float],
                     value: str, threshold: str, out: str) -> DataFrame:
     """For each probe, the smallest ``id`` among views of its key with ``value >= threshold``.
 
@@ -44,14 +44,14 @@ def _first_at_least(views: DataFrame, probes: DataFrame, key: str, width: int |
                          F.lit(None).cast("long").alias("__probe"))
     asks = probes.select(key, F.col(threshold).alias("__v"), F.lit(0).alias("__kind"),
                          F.lit(None).cast("long").alias("__id"), F.col("id").alias("__probe"))
-    both = table.unionByName(asks).withColumn("__b", bucket_of("__v", width))
+    both = with_bucket(table.unionByName(asks), "__b", "__v", cuts)
     both = carry(both, [key], "__b", ["__v", "__kind"], {out: Agg("min", F.col("__id"))},
-                 reverse=True, split=width is not None)
+                 reverse=True)
     return both.where(F.col("__kind") == 0).select(F.col("__probe").alias("id"), out)
 
 
 def expiring_dedup(views: DataFrame, key: str, ttl_ms: int, bound_ms: int,
-                   seq_width: int | None, time_width: int | None) -> DataFrame:
+                   seq_cuts: list[float], time_cuts: list[float]) -> DataFrame:
     """Records kept by the expiring de-duplication.
 
     ``views`` carry ``seq`` (unique, arrival order), ``key``, ``event_ms`` and
@@ -61,20 +61,19 @@ def expiring_dedup(views: DataFrame, key: str, ttl_ms: int, bound_ms: int,
     """
     spark = views.sparkSession
     root = os.path.join(checkpoint_dir(spark).removeprefix("file:"), f"rillet-dedup-{uuid.uuid4().hex}")
-    v = views.withColumn("__b", bucket_of("seq", seq_width))
-    v = watermark_before(v, ["seq"], "__b", "event_ms", bound_ms, split=seq_width is not None)
+    v = with_bucket(views, "__b", "seq", seq_cuts)
+    v = watermark_before(v, ["seq"], "__b", "event_ms", bound_ms)
     v = v.withColumn("id", F.col("seq")).drop("__b")
     # successor of each record within its key
-    v = v.withColumn("__b", bucket_of("seq", seq_width))
-    v = carry(v, [key], "__b", ["seq"], {"succ": Agg("min", F.col("seq"))}, reverse=True,
-              split=seq_width is not None).drop("__b")
+    v = with_bucket(v, "__b", "seq", seq_cuts)
+    v = carry(v, [key], "__b", ["seq"], {"succ": Agg("min", F.col("seq"))}, reverse=True).drop("__b")
     v = _stage(v, root, "views")
 
     probes = v.select(key, "id", (F.col("event_ms") + ttl_ms).alias("__by_event"),
                       (F.col("arrival_ms") + ttl_ms).alias("__by_arrival"))
     with_wm = v.where(F.col("watermark").isNotNull())
-    by_event = _first_at_least(with_wm, probes, key, time_width, "watermark", "__by_event", "__e")
-    by_arrival = _first_at_least(v, probes, key, time_width, "arrival_ms", "__by_arrival", "__a")
+    by_event = _first_at_least(with_wm, probes, key, time_cuts, "watermark", "__by_event", "__e")
+    by_arrival = _first_at_least(v, probes, key, time_cuts, "arrival_ms", "__by_arrival", "__a")
     links = (v.select("id", "succ").join(by_event, "id", "left").join(by_arrival, "id", "left")
              .withColumn("__e", F.when(F.col("__e").isNotNull() & F.col("succ").isNotNull(),
                                        F.greatest("__e", "succ")))

@@ -19,9 +19,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from .scan import Agg, bucket_of, carry
+from .scan import Agg, carry, with_bucket
 
 ON_TIME, TOLERATED, DROPPED = "on_time", "tolerated", "dropped"
+#: Consecutive windows whose closing is looked up together.
+WINDOWS_A_BUCKET = 100_000
 
 
 def window_start(ts, size_ms: int) -> F.Column:
@@ -30,9 +32,9 @@ def window_start(ts, size_ms: int) -> F.Column:
 
 
 def watermark_before(df: DataFrame, order: list[str], bucket_col: str, event: str,
-                     bound_ms: int, split: bool = True) -> DataFrame:
+                     bound_ms: int) -> DataFrame:
     """Add ``watermark``: greatest ``event`` of earlier rows (all keys) minus ``bound_ms``."""
-    df = carry(df, [], bucket_col, order, {"__max_before": Agg("max", F.col(event))}, split=split)
+    df = carry(df, [], bucket_col, order, {"__max_before": Agg("max", F.col(event))})
     return df.withColumn("watermark", F.col("__max_before") - F.lit(bound_ms)).drop("__max_before")
 
 
@@ -47,11 +49,11 @@ def classify(df: DataFrame, event: str, size_ms: int, lateness_ms: int) -> DataF
     return df.withColumn("window_start", ws).withColumn("class", cls)
 
 
-def lateness_audit(events: DataFrame, seq_width: int, size_ms: int, bound_ms: int,
+def lateness_audit(events: DataFrame, cuts: list[float], size_ms: int, bound_ms: int,
                    lateness_ms: int) -> DataFrame:
     """Events (``seq``, ``event_ms``, ...) with the watermark they met and their class."""
-    df = events.withColumn("__bucket", bucket_of("seq", seq_width))
-    df = watermark_before(df, ["seq"], "__bucket", "event_ms", bound_ms, split=seq_width is not None)
+    df = with_bucket(events, "__bucket", "seq", cuts)
+    df = watermark_before(df, ["seq"], "__bucket", "event_ms", bound_ms)
     return classify(df, "event_ms", size_ms, lateness_ms).drop("__bucket")
 
 
@@ -85,7 +87,7 @@ def late_updates(audited: DataFrame, key: str) -> DataFrame:
     return firsts.unionByName(updates)
 
 
-def heartbeat_windows(rows: DataFrame, seq_width: int, size_ms: int = 3000, bound_ms: int = 3001,
+def heartbeat_windows(rows: DataFrame, cuts: list[float], size_ms: int = 3000, bound_ms: int = 3001,
                       beats: int = 6, boost_ms: int = 6000) -> DataFrame:
     """Windows of a stalled feed closed by heartbeats.
 
@@ -95,21 +97,19 @@ def heartbeat_windows(rows: DataFrame, seq_width: int, size_ms: int = 3000, boun
     so far, ``M = B + max(msg_time - B)`` over data rows, three associative
     scans.  Returns ``window_start, count, close_seq``.
     """
-    split = seq_width is not None
-    df = rows.withColumn("__bucket", bucket_of("seq", seq_width))
+    df = with_bucket(rows, "__bucket", "seq", cuts)
     # 1. which data row each heartbeat follows, and its rank after that row
     df = carry(df, [], "__bucket", ["seq"],
-               {"__data_n": Agg("sum", F.col("is_data").cast("long"))}, inclusive=True, split=split)
+               {"__data_n": Agg("sum", F.col("is_data").cast("long"))}, inclusive=True)
     beat_rank = F.row_number().over(Window.partitionBy("__data_n", "is_beat").orderBy("seq"))
     df = df.withColumn("__boost", F.when(
         F.col("is_beat") & (F.col("__data_n") > 0) & (beat_rank == beats), F.lit(boost_ms))
         .otherwise(F.lit(0)).cast("long"))
     # 2. boosts so far
-    df = carry(df, [], "__bucket", ["seq"], {"__B": Agg("sum", F.col("__boost"))}, inclusive=True,
-               split=split)
+    df = carry(df, [], "__bucket", ["seq"], {"__B": Agg("sum", F.col("__boost"))}, inclusive=True)
     # 3. running maximum of (msg_time - B) over data rows, before the row
     df = carry(df, [], "__bucket", ["seq"], {
-        "__mx": Agg("max", F.when(F.col("is_data"), F.col("msg_time") - F.col("__B")))}, split=split)
+        "__mx": Agg("max", F.when(F.col("is_data"), F.col("msg_time") - F.col("__B")))})
     own = F.when(F.col("is_data"), F.col("msg_time") - F.col("__B"))
     df = df.withColumns({
         "__wm_before": F.col("__B") + F.col("__mx") - F.lit(bound_ms),
@@ -120,22 +120,25 @@ def heartbeat_windows(rows: DataFrame, seq_width: int, size_ms: int = 3000, boun
     kept = data.where(F.col("__wm_before").isNull()
                       | (F.col("__wm_before") < ws + F.lit(size_ms - 1)))
     windows = kept.groupBy(ws.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))
-    # A window [s, s+size) closes at the first row with M - bound >= s + size - 1.
-    # M only grows, so find the first row of every reached level of
-    # floor((M - bound + 1) / size) and look the windows up in that small table.
-    level = F.floor((F.col("__m_after") - F.lit(bound_ms) + F.lit(1)) / F.lit(size_ms)).cast("long")
-    levels = (df.where(F.col("__m_after").isNotNull())
-              .groupBy(level.alias("v")).agg(F.min("seq").alias("first_seq")))
-    need = windows.select(F.col("window_start"),
-                          (F.col("window_start") / F.lit(size_ms) + 1).cast("long").alias("v"))
-    probe = need.select("v", F.lit(0).alias("kind"), "window_start",
-                        F.lit(None).cast("long").alias("first_seq"))
-    table = levels.select("v", F.lit(1).alias("kind"), F.lit(None).cast("long").alias("window_start"),
-                          "first_seq")
-    # Both tables hold at most one row per window of the observed span, a bound
-    # set by time rather than by data volume, so one ordered pass suffices.
-    lookup = probe.unionByName(table).withColumn("__b", F.lit(0))
-    lookup = carry(lookup, [], "__b", ["v", "kind"],
-                   {"close_seq": Agg("min", F.col("first_seq"))}, reverse=True, split=False)
-    closes = lookup.where(F.col("kind") == 0).select("window_start", "close_seq")
-    return windows.join(closes, "window_start", "left")
+    reached = df.select((F.col("__m_after") - F.lit(bound_ms)).alias("watermark"), "seq")
+    return windows.join(closing(windows, reached, size_ms, "seq").withColumnRenamed("seq", "close_seq"),
+                        "window_start", "left")
+
+
+def closing(windows: DataFrame, reached: DataFrame, size_ms: int, at: str) -> DataFrame:
+    """The least ``at`` at which a watermark closes each window: ``window_start`` and ``at``.
+
+    ``reached`` holds the watermark after each record.  A window closes once its last
+    instant is reached; windows that stay open get null.
+    """
+    # Windows are numbered, and the first record of every reached number is looked up.  Both
+    # sides hold a row per window of the observed span at most.
+    number = F.floor((F.col("watermark") + 1) / F.lit(size_ms)).cast("long")
+    firsts = (reached.where(F.col("watermark").isNotNull()).groupBy(number.alias("v"))
+              .agg(F.min(at).alias(at)).withColumn("window_start", F.lit(None).cast("long")))
+    asked = windows.select((F.col("window_start") / F.lit(size_ms) + 1).cast("long").alias("v"), "window_start")
+    both = asked.withColumn(at, F.lit(None).cast("long")).unionByName(firsts)
+    both = (both.withColumn("__b", F.floor(F.col("v") / WINDOWS_A_BUCKET))
+            .withColumn("__first", F.col("window_start").isNull().cast("int")))
+    found = carry(both, [], "__b", ["v", "__first"], {"__at": Agg("min", F.col(at))}, reverse=True)
+    return found.where(F.col("window_start").isNotNull()).select("window_start", F.col("__at").alias(at))

@@ -12,28 +12,27 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .scan import Agg, bucket_of, carry
+from .scan import Agg, carry, with_bucket
 
 
-def rolling_agg(df: DataFrame, key: str, order: str, col: str, width: int) -> DataFrame:
+def rolling_agg(df: DataFrame, key: str, order: str, col: str, cuts: list[float]) -> DataFrame:
     """Running ``run_sum``, ``run_min`` and ``run_max`` of ``col`` per key."""
-    df = df.withColumn("__bucket", bucket_of(order, width))
+    df = with_bucket(df, "__bucket", order, cuts)
     df = carry(df, [key], "__bucket", [order], {
         "run_sum": Agg("sum", F.col(col)), "run_min": Agg("min", F.col(col)),
-        "run_max": Agg("max", F.col(col))}, inclusive=True, split=width is not None)
+        "run_max": Agg("max", F.col(col))}, inclusive=True)
     return df.drop("__bucket")
 
 
-def rolling_extreme(df: DataFrame, key: str, order: str, measure, width: int) -> DataFrame:
+def rolling_extreme(df: DataFrame, key: str, order: str, measure, cuts: list[float]) -> DataFrame:
     """Per key, the row with the greatest ``measure`` so far; the earliest wins ties.
 
     Adds ``__best``: a struct ``(m, neg_order, row...)``; its max is the arg-max.
     """
-    df = df.withColumn("__bucket", bucket_of(order, width))
+    df = with_bucket(df, "__bucket", order, cuts)
     best = F.struct(measure.alias("m"), (-F.col(order)).alias("neg_order"),
                     *[F.col(c) for c in df.columns if c not in ("__bucket",)])
-    df = carry(df, [key], "__bucket", [order], {"__best": Agg("max", best)}, inclusive=True,
-               split=width is not None)
+    df = carry(df, [key], "__bucket", [order], {"__best": Agg("max", best)}, inclusive=True)
     return df.drop("__bucket")
 
 

@@ -8,7 +8,9 @@ task, so a device that sends a third of all packets would serialise a third
 of the job.
 
 :func:`carry` splits every key's history into buckets of its ordering column
-(normally arrival time).  Within a bucket a window computes the local part; a
+(normally arrival time).  The cuts between buckets are quantiles of that column,
+so a burst or a single record with a distant time leaves all buckets about
+equally full.  Within a bucket a window computes the local part; a
 per-bucket summary, which is small, is prefix-scanned over the buckets of each
 key and joined back.  The data is shuffled once, by ``(key, bucket)``; only
 the summary moves again.  All aggregates used here (max, min, sum, count,
@@ -21,9 +23,13 @@ watermark over a whole feed) without moving the feed into a single task.
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+from contextlib import contextmanager
+from contextvars import ContextVar
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
+from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -46,15 +52,12 @@ class Agg:
     expr: Column
 
 
-def bucket_of(col, width: int | None) -> Column:
-    """Bucket index of an ordering value (floor division, so negatives work).
-
-    ``width`` None means the whole feed is one bucket.
-    """
-    if width is None:
-        return F.lit(0).cast("long")
-    c = F.col(col) if isinstance(col, str) else col
-    return F.floor(c / F.lit(width)).cast("long")
+def with_bucket(df: DataFrame, name: str, col: str, cuts: list[float]) -> DataFrame:
+    """Add ``name``: how many of the ascending ``cuts`` are at or below ``col``, -1 where it is null."""
+    # A bucket that the optimizer can't tell is constant keeps the join in carry() an equi-join.
+    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
+    placed = Bucketizer(splits=splits, inputCol=col, outputCol=name, handleInvalid="keep").transform(df)
+    return placed.withColumn(name, F.when(F.col(col).isNull(), -1).otherwise(F.col(name)).cast("long"))
 
 
 def rows_per_bucket(spark) -> int:
@@ -121,43 +124,44 @@ def _combine(kind: str, carried: Column, local: Column) -> Column:
     raise ValueError(kind)
 
 
-_SHARED: list[DataFrame] = []
+_KEPT: ContextVar[list[DataFrame] | None] = ContextVar("kept", default=None)
+
+
+@contextmanager
+def job() -> Iterator[None]:
+    """A block that writes the results of its scans; what they kept in between is released at its end."""
+    before = _KEPT.set([])
+    try:
+        yield
+    finally:
+        for df in _KEPT.get():
+            df.unpersist()
+        _KEPT.reset(before)
 
 
 def _shared(df: DataFrame) -> DataFrame:
     """Persist an intermediate that two branches of a plan read (memory, then disk)."""
     df = df.persist(StorageLevel.MEMORY_AND_DISK)
-    _SHARED.append(df)
+    kept = _KEPT.get()
+    if kept is not None:
+        kept.append(df)
     return df
 
 
-def release() -> None:
-    """Drop the intermediates kept by :func:`carry` once their results are written."""
-    while _SHARED:
-        _SHARED.pop().unpersist()
-
-
 def carry(df: DataFrame, keys: list[str], bucket: str, order: list[str],
-          aggs: dict[str, Agg], inclusive: bool = False, reverse: bool = False,
-          split: bool = True) -> DataFrame:
+          aggs: dict[str, Agg], inclusive: bool = False, reverse: bool = False) -> DataFrame:
     """Add one column per entry of ``aggs``: the aggregate over the rows of the
     same ``keys`` that precede the row in ``(bucket, *order)``.
 
     ``inclusive`` includes the row itself.  ``reverse`` scans the following rows
     instead (for "next arrival" style lookups).  ``order`` must be a total order
-    within a key and consistent with ``bucket``.  ``split`` False means the
-    feed is a single bucket (it holds fewer rows than one bucket may), and the
-    scan is one window per key.
+    within a key and consistent with ``bucket``.
     """
     if not aggs:
         return df
     tmp = {name: f"__scan_{i}" for i, name in enumerate(aggs)}
     order_cols = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     upper = 0 if inclusive else -1
-    if not split:
-        part = Window.partitionBy(*keys) if keys else Window
-        w_all = part.orderBy(*order_cols).rowsBetween(Window.unboundedPreceding, upper)
-        return df.withColumns({n: _local(a.kind, a.expr, w_all) for n, a in aggs.items()})
     w_local = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, upper))
     local_cols = {tmp[n] + "_l": _local(a.kind, a.expr, w_local) for n, a in aggs.items()}

@@ -18,11 +18,11 @@ sends a large share of all packets is still processed by many tasks.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.dates import day_key
-from .scan import Agg, bucket_of, carry
+from .scan import Agg, carry, with_bucket
 
 RUN_COLUMNS = ["equipment_number", "package_date", "status", "start_package_time",
                "end_package_time", "status_duration", "duration_minute", "ip", "package_no",
@@ -42,11 +42,7 @@ def same_day_gate(packets: DataFrame, offset_ms: int = 0) -> DataFrame:
     return packets.where(F.col("package_date") == day_key("arrival_ms", offset_ms))
 
 
-def _with_bucket(df: DataFrame, width_ms: int) -> DataFrame:
-    return df.withColumn("__bucket", bucket_of("arrival_ms", width_ms))
-
-
-def keep_in_order(df: DataFrame, key: str, time: str, width_ms: int,
+def keep_in_order(df: DataFrame, key: str, time: str, cuts: list[float],
                   extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Rows whose ``time`` exceeds every earlier time of their key, in arrival order.
 
@@ -55,30 +51,30 @@ def keep_in_order(df: DataFrame, key: str, time: str, width_ms: int,
     ``{name: column}`` (they are carried inside the struct).
     """
     extra = extra or {}
-    df = _with_bucket(df, width_ms)
+    df = with_bucket(df, "__bucket", "arrival_ms", cuts)
     # Arg-max of time; among equal times the earliest arrival, which is the kept one.
     row = F.struct(F.col(time).alias("t"), (-F.col("arrival_us")).alias("u"),
                    (-F.coalesce(F.col("partition"), F.lit(-1))).alias("p"),
                    (-F.coalesce(F.col("offset"), F.lit(-1))).alias("o"),
                    *[c.alias(n) for n, c in extra.items()])
-    df = carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)}, split=width_ms is not None)
+    df = carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)})
     return df.where(F.col("__prev").isNull() | (F.col(time) > F.col("__prev.t")))
 
 
-def drop_out_of_order(packets: DataFrame, width_ms: int, key: str = "equipment_number",
+def drop_out_of_order(packets: DataFrame, cuts: list[float], key: str = "equipment_number",
                       time: str = "package_time") -> DataFrame:
     """Packets stamped strictly later than their device's last kept packet."""
-    return keep_in_order(packets, key, time, width_ms).drop("__prev", "__bucket")
+    return keep_in_order(packets, key, time, cuts).drop("__prev", "__bucket")
 
 
-def status_runs(packets: DataFrame, width_ms: int, key: str = "equipment_number") -> DataFrame:
+def status_runs(packets: DataFrame, cuts: list[float], key: str = "equipment_number") -> DataFrame:
     """Running length of each device's current status run, one row per kept packet.
 
     ``packets`` are decoded (and, for the day-gated job, gated) packets with
     ``arrival_ms``, ``arrival_us``, ``partition``, ``offset`` and the packet
     columns.  Output columns are :data:`RUN_COLUMNS`.
     """
-    kept = keep_in_order(packets, key, "package_time", width_ms,
+    kept = keep_in_order(packets, key, "package_time", cuts,
                          {"status": F.col("status"), "date": F.col("package_date")})
     prev = F.col("__prev")
     kept = kept.withColumns({
@@ -88,8 +84,7 @@ def status_runs(packets: DataFrame, width_ms: int, key: str = "equipment_number"
         "__prev_date": F.coalesce(prev["date"], F.col("package_date")),
     })
     kept = carry(kept, [key], "__bucket", ORDER, {
-        "__run_start": Agg("max", F.when(F.col("__boundary"), F.col("package_time")))},
-        split=width_ms is not None)
+        "__run_start": Agg("max", F.when(F.col("__boundary"), F.col("package_time")))})
     start = F.coalesce(F.col("__run_start"), F.col("package_time"))
     out = kept.select(
         F.col(key).alias("equipment_number"),
@@ -103,7 +98,7 @@ def status_runs(packets: DataFrame, width_ms: int, key: str = "equipment_number"
                             "count": F.lit(1).cast("int")}).select(*RUN_COLUMNS)
 
 
-def status_totals(df: DataFrame, width_ms: int, key: str, time: str, status: str,
+def status_totals(df: DataFrame, cuts: list[float], key: str, time: str, status: str,
                   date: str | None = None) -> DataFrame:
     """Lifetime time per key and credited status, one row per kept record.
 
@@ -114,7 +109,7 @@ def status_totals(df: DataFrame, width_ms: int, key: str, time: str, status: str
     extra = {"status": F.col(status), "time": F.col(time)}
     if date:
         extra["date"] = F.col(date)
-    kept = keep_in_order(df, key, time, width_ms, extra)
+    kept = keep_in_order(df, key, time, cuts, extra)
     prev = F.col("__prev")
     kept = kept.withColumns({
         "credited_status": F.coalesce(prev["status"], F.col(status)),
@@ -124,13 +119,13 @@ def status_totals(df: DataFrame, width_ms: int, key: str, time: str, status: str
         kept = kept.withColumn("credited_date", F.coalesce(prev["date"], F.col(date)))
     kept = kept.withColumn("__gap", F.col(time) - F.col("prev_time"))
     kept = carry(kept, [key, "credited_status"], "__bucket", ORDER,
-                 {"total_ms": Agg("sum", F.col("__gap"))}, inclusive=True, split=width_ms is not None)
+                 {"total_ms": Agg("sum", F.col("__gap"))}, inclusive=True)
     return kept.drop("__prev", "__bucket", "__gap")
 
 
-def worktime_totals(packets: DataFrame, width_ms: int, key: str = "equipment_number") -> DataFrame:
+def worktime_totals(packets: DataFrame, cuts: list[float], key: str = "equipment_number") -> DataFrame:
     """Work-time records whose duration is the device's lifetime total for the status."""
-    t = status_totals(packets, width_ms, key, "package_time", "status", "package_date")
+    t = status_totals(packets, cuts, key, "package_time", "status", "package_date")
     out = t.select(
         F.col(key).alias("equipment_number"),
         F.col("credited_date").alias("package_date"),
@@ -177,7 +172,7 @@ def merge_worktime(store: DataFrame, new_rows: DataFrame) -> DataFrame:
     kept.  New rows are de-duplicated by key first (latest end wins), so
     applying the same rows twice changes nothing.
     """
-    fresh = compact_runs(new_rows.select(*[c for c in new_rows.columns]))
-    fresh = fresh.select(*WORKTIME_COLUMNS)
-    kept = store.select(*WORKTIME_COLUMNS).join(fresh.select(*RUN_KEY), RUN_KEY, "left_anti")
-    return kept.unionByName(fresh).select(*WORKTIME_COLUMNS)
+    fresh = compact_runs(new_rows).select(*WORKTIME_COLUMNS, F.lit(True).alias("__new"))
+    both = store.select(*WORKTIME_COLUMNS, F.lit(False).alias("__new")).unionByName(fresh)
+    replaced = F.max("__new").over(Window.partitionBy(*RUN_KEY))
+    return both.withColumn("__replaced", replaced).where(F.col("__new") == F.col("__replaced")).select(*WORKTIME_COLUMNS)

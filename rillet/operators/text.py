@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from ..functions import text as T
 from .lateness import window_start
-from .scan import Agg, bucket_of, carry
+from .scan import Agg, carry, with_bucket
 
 
 def explode_tokens(lines: DataFrame, tokens, name: str) -> DataFrame:
@@ -20,15 +20,15 @@ def word_occurrences(lines: DataFrame) -> DataFrame:
     return explode_tokens(lines, T.words("line"), "word")
 
 
-def running_word_count(occurrences: DataFrame, seq_width: int) -> DataFrame:
+def running_word_count(occurrences: DataFrame, cuts: list[float]) -> DataFrame:
     """Occurrences so far of each word, in ``(seq, position)`` order.
 
     A frequent word is split into seq buckets, so its running count is not
     computed by a single task.
     """
-    df = occurrences.withColumn("__bucket", bucket_of("seq", seq_width))
+    df = with_bucket(occurrences, "__bucket", "seq", cuts)
     df = carry(df, ["word"], "__bucket", ["seq", "position"],
-               {"running_count": Agg("count", F.lit(1))}, inclusive=True, split=seq_width is not None)
+               {"running_count": Agg("count", F.lit(1))}, inclusive=True)
     return df.select("seq", "position", "word", F.col("running_count").cast("long"))
 
 

@@ -20,47 +20,32 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A landed broker topic stored as ``<base_dir>/<name>.parquet``.
 
-    Decoding JSON bodies is the costly step of most jobs.  When the files
-    split into fewer scan tasks than the cluster has cores (a small topic in
-    few row groups), the records are spread round-robin first so the decode
-    uses every core; a large topic already scans in many tasks and is read
-    as is.
+    Decoding JSON bodies is the costly step of most jobs, and a topic may lie in few
+    row groups, so the records are spread round-robin over all cores first.
     """
     records = read_landed(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
-    cores = spark.sparkContext.defaultParallelism
-    if records.rdd.getNumPartitions() < cores:
-        records = records.repartition(cores)
-    return records
+    return records.repartition(max(spark.sparkContext.defaultParallelism, records.rdd.getNumPartitions()))
 
 
 @dataclass(frozen=True)
 class FeedStats:
-    """Bucket width for ordered scans and the feed's horizon (last arrival).
+    """Cuts between the buckets of ordered scans, and the feed's horizon (last arrival)."""
 
-    ``width`` is None when the whole feed fits in one bucket.
-    """
-
-    width: int | None
+    cuts: list[float]
     horizon: int | None
-    rows: int
 
 
 def feed_stats(df: DataFrame, col: str = "arrival_ms",
                rows_per_bucket: int | None = None) -> FeedStats:
-    """One small aggregate job over the ordering column of a feed.
+    """Small aggregates over the ordering column of a feed.
 
-    The horizon is the end of observation used by silence timers; the width
-    splits every key's history so that a bucket holds at most about
-    ``rows_per_bucket`` rows even for the hottest key.
+    The horizon is the end of observation used by silence timers.  The cuts are
+    quantiles of the column, so a bucket holds about ``rows_per_bucket`` rows at
+    most even for the hottest key; only rows with one and the same value of the
+    column can't be parted.
     """
-    row = df.agg(F.count(F.lit(1)).alias("n"), F.min(col).alias("lo"),
-                 F.max(col).alias("hi")).first()
-    n = row["n"] or 0
-    if not n or row["lo"] is None:
-        return FeedStats(None, None, 0)
-    per_bucket = rows_per_bucket or session_rows_per_bucket(df.sparkSession)
-    if n <= per_bucket:
-        return FeedStats(None, int(row["hi"]), n)
-    span = int(row["hi"]) - int(row["lo"]) + 1
-    width = max(1, int(math.ceil(span * per_bucket / n)))
-    return FeedStats(width, int(row["hi"]), n)
+    n, last = df.agg(F.count(col), F.max(col)).first()
+    buckets = math.ceil(n / (rows_per_bucket or session_rows_per_bucket(df.sparkSession)))
+    shares = [i / buckets for i in range(1, buckets)]
+    cuts = df.approxQuantile(col, shares, 0.1 / buckets) if shares else []
+    return FeedStats(sorted(set(cuts)), last)

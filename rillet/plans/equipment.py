@@ -45,20 +45,20 @@ def same_day_gate(spark: SparkSession, base_dir: str) -> DataFrame:
 def drop_out_of_order(spark: SparkSession, base_dir: str) -> DataFrame:
     """Packets stamped strictly later than the device's last kept packet."""
     _, pk, st = _packets(spark, base_dir)
-    return S.drop_out_of_order(pk, st.width).select(
+    return S.drop_out_of_order(pk, st.cuts).select(
         "partition", "offset", "equipment_number", "package_time", "arrival_ms")
 
 
 def equipment_status_runs(spark: SparkSession, base_dir: str) -> DataFrame:
     """Flagship: running length of each device's current status run."""
     _, pk, st = _packets(spark, base_dir)
-    return S.status_runs(S.same_day_gate(pk), st.width)
+    return S.status_runs(S.same_day_gate(pk), st.cuts)
 
 
 def equipment_status_runs_online(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status runs ignoring offline packets; offline time goes to the status before."""
     _, pk, st = _packets(spark, base_dir)
-    return S.status_runs(S.same_day_gate(pk.where(F.col("status") != S.OFFLINE)), st.width)
+    return S.status_runs(S.same_day_gate(pk.where(F.col("status") != S.OFFLINE)), st.cuts)
 
 
 def status_run_compaction(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -74,7 +74,7 @@ def daily_status_time(spark: SparkSession, base_dir: str) -> DataFrame:
 def equipment_worktime_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime time per device and status, one work-time record per kept packet."""
     _, pk, st = _packets(spark, base_dir)
-    return S.worktime_totals(pk, st.width)
+    return S.worktime_totals(pk, st.cuts)
 
 
 def worktime_upsert(spark: SparkSession, base_dir: str) -> DataFrame:

@@ -21,19 +21,22 @@ MINUTE_MS = 60_000
 WORD_LIST = ["ka", "lo", "mi", "ren", "tos", "va", "qui", "ber", "dan", "so"]
 
 
-def _events(spark: SparkSession, base_dir: str):
-    lines = table(spark, base_dir, "timed_lines")
-    return T.parse_timed_lines(lines), feed_stats(lines, "seq")
+def _events(spark: SparkSession, base_dir: str) -> DataFrame:
+    return T.parse_timed_lines(table(spark, base_dir, "timed_lines"))
+
+
+def _seq_cuts(spark: SparkSession, base_dir: str, name: str) -> list[float]:
+    return feed_stats(table(spark, base_dir, name), "seq").cuts
 
 
 def parse_timed_lines(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timed word events from ``"<epoch_ms> <word>"`` lines."""
-    return _events(spark, base_dir)[0]
+    return _events(spark, base_dir)
 
 
 def _audit(spark: SparkSession, base_dir: str) -> DataFrame:
-    ev, st = _events(spark, base_dir)
-    return L.lateness_audit(ev, st.width, WINDOW_MS, BOUND_MS, LATENESS_MS)
+    ev = _events(spark, base_dir)
+    return L.lateness_audit(ev, _seq_cuts(spark, base_dir, "timed_lines"), WINDOW_MS, BOUND_MS, LATENESS_MS)
 
 
 def lateness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -43,8 +46,8 @@ def lateness_audit(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def timed_word_window_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """Word counts per ten-second event-time window, without late events."""
-    ev, st = _events(spark, base_dir)
-    audited = L.lateness_audit(ev, st.width, WINDOW_MS, BOUND_MS, 0)
+    ev = _events(spark, base_dir)
+    audited = L.lateness_audit(ev, _seq_cuts(spark, base_dir, "timed_lines"), WINDOW_MS, BOUND_MS, 0)
     return L.window_counts(audited, "word", WINDOW_MS).select("word", "window_start", "window_end", "count")
 
 
@@ -67,30 +70,27 @@ def lateness_daily_summary(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def clock_lag_audit(spark: SparkSession, base_dir: str) -> DataFrame:
     """Events behind a watermark equal to their arrival clock minus three seconds."""
-    ev, _ = _events(spark, base_dir)
+    ev = _events(spark, base_dir)
     return ev.select("seq", "event_ms", "arrival_ms",
                      (F.col("event_ms") <= F.col("arrival_ms") - CLOCK_LAG_MS).alias("behind"))
 
 
-def _beats(spark: SparkSession, base_dir: str):
+def _beats(spark: SparkSession, base_dir: str) -> DataFrame:
     msgs = table(spark, base_dir, "beat_messages")
     is_beat = F.col("value") == "heartbeat"
     is_data = ~is_beat & F.col("msg_time").isNotNull()
-    rows = msgs.select("seq", "msg_time", "value", is_beat.alias("is_beat"), is_data.alias("is_data"))
-    return rows, feed_stats(msgs, "seq")
+    return msgs.select("seq", "msg_time", "value", is_beat.alias("is_beat"), is_data.alias("is_data"))
 
 
 def heartbeat_flush_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Three-second windows of a stalled feed, closed by heartbeats."""
-    rows, st = _beats(spark, base_dir)
-    rows = rows.where(F.col("is_beat") | F.col("is_data"))
-    return L.heartbeat_windows(rows, st.width, BEAT_WINDOW_MS).select("window_start", "count", "close_seq")
+    rows = _beats(spark, base_dir).where(F.col("is_beat") | F.col("is_data"))
+    return L.heartbeat_windows(rows, _seq_cuts(spark, base_dir, "beat_messages"), BEAT_WINDOW_MS).select("window_start", "count", "close_seq")
 
 
 def window_collect(spark: SparkSession, base_dir: str) -> DataFrame:
     """All data messages of each three-second window as one list sorted by seq."""
-    rows, _ = _beats(spark, base_dir)
-    data = rows.where(F.col("is_data"))
+    data = _beats(spark, base_dir).where(F.col("is_data"))
     items = F.sort_array(F.collect_list(F.struct("seq", "msg_time", "value")))
     return (data.groupBy(window_start("msg_time", BEAT_WINDOW_MS).alias("window_start"))
             .agg(F.count(F.lit(1)).alias("n"), items.alias("items")))
@@ -98,7 +98,7 @@ def window_collect(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def union_streams(spark: SparkSession, base_dir: str) -> DataFrame:
     """Timed words and beat messages merged into one event stream, duplicates kept."""
-    ev, _ = _events(spark, base_dir)
+    ev = _events(spark, base_dir)
     a = ev.select(F.lit("lines").alias("source"), "seq", "event_ms", "word")
     msgs = table(spark, base_dir, "beat_messages").where(F.col("msg_time").isNotNull())
     b = msgs.select(F.lit("messages").alias("source"), "seq", F.col("msg_time").alias("event_ms"),
@@ -130,9 +130,7 @@ def tokenize_raw(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def running_word_count(spark: SparkSession, base_dir: str) -> DataFrame:
     """For every word occurrence, the occurrences of that word so far."""
-    lines = _lines(spark, base_dir)
-    occ = T.word_occurrences(lines)
-    return T.running_word_count(occ, feed_stats(lines, "seq", rows_per_bucket=20_000).width)
+    return T.running_word_count(T.word_occurrences(_lines(spark, base_dir)), _seq_cuts(spark, base_dir, "text_lines"))
 
 
 def word_count_with_total(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -166,9 +164,9 @@ def early_fire_window(spark: SparkSession, base_dir: str) -> DataFrame:
     """Hourly word windows that fire early after ten events or a minute, and at the end."""
     from ..operators.triggers import early_fire_windows
     lines = table(spark, base_dir, "timed_lines")
-    ev = T.parse_timed_lines(lines)
     horizon = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).horizon
-    return early_fire_windows(ev, "word", HOUR_MS, EARLY_COUNT, EARLY_INTERVAL_MS, horizon)
+    return early_fire_windows(T.parse_timed_lines(lines), "word", HOUR_MS, EARLY_COUNT, EARLY_INTERVAL_MS, BOUND_MS,
+                              _seq_cuts(spark, base_dir, "timed_lines"), horizon)
 
 
 DEDUP_TTL_MS = 60_000       # a kept page view suppresses repeats for one minute
@@ -180,9 +178,8 @@ def pageview_dedup_ttl(spark: SparkSession, base_dir: str) -> DataFrame:
     from ..operators.dedup import expiring_dedup
     lines = table(spark, base_dir, "behavior_lines")
     views = T.timed_views(T.pageview_extract(lines))
-    seq_w = feed_stats(lines, "seq").width
-    time_w = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).width
-    kept = expiring_dedup(views, "key", DEDUP_TTL_MS, DEDUP_BOUND_MS, seq_w, time_w)
+    times = feed_stats(lines.withColumn("arrival_ms", F.unix_millis("arrival"))).cuts
+    kept = expiring_dedup(views, "key", DEDUP_TTL_MS, DEDUP_BOUND_MS, _seq_cuts(spark, base_dir, "behavior_lines"), times)
     return kept.select("seq", "key", "ts_s")
 
 

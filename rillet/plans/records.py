@@ -12,7 +12,7 @@ from ..operators import records as R
 from ..operators import rolling as RO
 from ..operators import status as S
 from ..operators.lateness import window_start
-from ..operators.scan import Agg, bucket_of, carry
+from ..operators.scan import Agg, carry, with_bucket
 from ..sources.broker import distinct_records
 from .common import feed_stats, table, topic
 from .sql_parts import as_object, int_field, records, str_field
@@ -33,7 +33,7 @@ GENRE = "Action"
 
 def _status(spark, base_dir):
     records = topic(spark, base_dir, "status_records")
-    return R.decode_status_messages(records), feed_stats(records)
+    return R.decode_status_messages(records), records
 
 
 def decode_keyed_json(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -53,12 +53,13 @@ def decode_typed_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def employee_status_totals(spark: SparkSession, base_dir: str) -> DataFrame:
     """Lifetime time per employee and status, one row per accepted status change."""
-    dec, st = _status(spark, base_dir)
+    dec, records = _status(spark, base_dir)
+    st = feed_stats(records)
     used = (dec.where(F.col("is_object") & F.col("status").isNotNull()
                       & F.col("event_timestamp").isNotNull())
             .withColumns({"employee": F.coalesce(F.col("employee"), F.lit("")),
                           "status": F.lower(F.col("status"))}))
-    t = S.status_totals(used, st.width, "employee", "event_timestamp", "status")
+    t = S.status_totals(used, st.cuts, "employee", "event_timestamp", "status")
     return t.select("employee", "event_timestamp", F.col("credited_status").alias("status"),
                     F.col("total_ms").alias("duration_ms"),
                     F.concat_ws(":", "employee", "credited_status").alias("label"))
@@ -156,7 +157,7 @@ def queue_ingest_dedup(spark: SparkSession, base_dir: str) -> DataFrame:
 def _used_payments(spark, base_dir):
     records = topic(spark, base_dir, "payment_records")
     pay = R.decode_payments(records).dropDuplicates(["partition", "offset"])
-    return pay, feed_stats(records)
+    return pay, records
 
 
 def sliding_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
@@ -179,11 +180,12 @@ def sliding_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def count_window_sum(spark: SparkSession, base_dir: str) -> DataFrame:
     """Paid amount of every complete group of one hundred payments per shop."""
-    pay, st = _used_payments(spark, base_dir)
-    used = (pay.where(F.col("shop_id").isNotNull() & F.col("amount").isNotNull())
-            .withColumn("__bucket", bucket_of("arrival_ms", st.width)))
+    pay, records = _used_payments(spark, base_dir)
+    st = feed_stats(records)
+    used = with_bucket(pay.where(F.col("shop_id").isNotNull() & F.col("amount").isNotNull()),
+                       "__bucket", "arrival_ms", st.cuts)
     numbered = carry(used, ["shop_id"], "__bucket", ["arrival_us", "partition", "offset"],
-                     {"__n": Agg("count", F.lit(1))}, inclusive=True, split=st.width is not None)
+                     {"__n": Agg("count", F.lit(1))}, inclusive=True)
     groups = (numbered.groupBy("shop_id", F.floor((F.col("__n") - 1) / COUNT_WINDOW).cast("long")
                                .alias("group_no"))
               .agg(F.sum("amount").cast("decimal(18,2)").alias("amount"), F.count(F.lit(1)).alias("__c")))
@@ -194,11 +196,11 @@ def no_payment_windows(spark: SparkSession, base_dir: str) -> DataFrame:
     """Real payments per half hour of payment time; alerts on empty daytime half hours."""
     from ..functions.dates import UTC8_OFFSET_MS, hour_at
     from ..operators.lateness import watermark_before
-    pay, st = _used_payments(spark, base_dir)
-    used = (pay.where(F.col("paid_create_time").isNotNull())
-            .withColumn("__bucket", bucket_of("arrival_ms", st.width)))
+    pay, records = _used_payments(spark, base_dir)
+    st = feed_stats(records)
+    used = with_bucket(pay.where(F.col("paid_create_time").isNotNull()), "__bucket", "arrival_ms", st.cuts)
     wm = watermark_before(used, ["arrival_us", "partition", "offset"], "__bucket",
-                          "paid_create_time", PAYMENT_BOUND_MS, split=st.width is not None)
+                          "paid_create_time", PAYMENT_BOUND_MS)
     ws = window_start("paid_create_time", HALF_HOUR_MS)
     kept = wm.where(F.col("watermark").isNull()
                     | (F.col("watermark") < ws + F.lit(HALF_HOUR_MS - 1)))
@@ -257,17 +259,17 @@ def student_project_fields(spark: SparkSession, base_dir: str) -> DataFrame:
 def student_rolling_agg(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per age, running sum, minimum and maximum of ids in id order."""
     s = _students(spark, base_dir)
-    width = feed_stats(s, "student_id").width
-    return RO.rolling_agg(s, "age", "student_id", "student_id", width).select(
+    cuts = feed_stats(s, "student_id").cuts
+    return RO.rolling_agg(s, "age", "student_id", "student_id", cuts).select(
         "student_id", "age", "run_sum", "run_min", "run_max")
 
 
 def student_rolling_extreme(spark: SparkSession, base_dir: str) -> DataFrame:
     """Per age, the student with the longest name so far; the earliest wins ties."""
     s = _students(spark, base_dir)
-    width = feed_stats(s, "student_id").width
+    cuts = feed_stats(s, "student_id").cuts
     name_len = F.coalesce(F.char_length("name"), F.lit(0))
-    r = RO.rolling_extreme(s, "age", "student_id", name_len, width)
+    r = RO.rolling_extreme(s, "age", "student_id", name_len, cuts)
     return r.select("student_id", "age", F.col("__best.student_id").alias("best_id"),
                     F.col("__best.name").alias("best_name"))
 
