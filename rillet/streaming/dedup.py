@@ -19,7 +19,6 @@ files.
 
 from __future__ import annotations
 
-import os
 import sys
 
 import pandas as pd
