@@ -21,6 +21,7 @@ BLOCK_WORDS = 64
 #: Documents in a shard, about.
 SHARD_DOCS = 512
 _WORD = r"[^\x20\x09-\x0D]+"
+_SPACES = " \t\n\x0b\f\r"
 
 
 def word_count(text: Column) -> Column:
@@ -28,6 +29,12 @@ def word_count(text: Column) -> Column:
     return F.coalesce(F.regexp_count(text, F.lit(_WORD)), F.lit(0)).cast("long")
 
 
+def first_words(text: Column, count: Column) -> Column:
+    """The first ``count`` words of a text with the white space between them."""
+    words = F.split(F.ltrim(text, F.lit(_SPACES)), r"(?<=[\x20\x09-\x0D])(?=[^\x20\x09-\x0D])")
+    return F.rtrim(F.array_join(F.slice(words, 1, count.cast("int")), ""), F.lit(_SPACES))
+
+
 def apportion(parties: DataFrame, group: list[str], party: str, votes: str, seats: str) -> DataFrame:
     """Sainte-Laguë: add ``quota``, the seats of each party of a group.
 
@@ -130,14 +137,19 @@ def mixed_rows(docs: DataFrame, id_col: str, source_col: str, text_col: str, wei
                most: float = 2.0, seed: int = 0) -> DataFrame:
     """The mix as rows of ``docs``, all columns kept: each as often as :func:`mix` takes its words.
 
-    Part of a document counts as a whole one from half its words on.  Rows equal in id, source
-    and size share what the mix takes of them evenly; documents without words stay out.
+    Where the mix takes part of a document, a row holds as many words from its beginning, so
+    every source has its target however long its documents are.  At most a few documents of a
+    shard are parted.  Rows equal in id, source and size share what the mix takes of them
+    evenly; documents without words stay out.
     """
     plain = docs.select(F.col(id_col).alias("id"), F.col(source_col).alias("source"), F.col(text_col).alias("text"))
-    copies = (mix(plain, weights, share, most, seed).where("taken > 0").groupBy("id", "source", "size")
-              .agg(F.round(F.avg(F.col("taken") / F.col("size"))).cast("int").alias("copies")).where("copies > 0")
-              .select(*[F.col(c).alias(f"__mix_{c}") for c in ("id", "source", "size", "copies")]))
+    taken = (mix(plain, weights, share, most, seed).groupBy("id", "source", "size")
+             .agg(F.round(F.avg("taken")).cast("long").alias("taken")).where("taken > 0")
+             .select(*[F.col(c).alias(f"__mix_{c}") for c in ("id", "source", "size", "taken")]))
     same = (docs[id_col].eqNullSafe(F.col("__mix_id")) & docs[source_col].eqNullSafe(F.col("__mix_source"))
             & (word_count(docs[text_col]) == F.col("__mix_size")))
-    rows = docs.join(copies, same).withColumn("__mix_copy", F.explode(F.sequence(F.lit(1), F.col("__mix_copies"))))
-    return rows.select(*[docs[c] for c in docs.columns])
+    size, words = F.col("__mix_size"), F.col("__mix_taken")
+    rows = docs.join(taken, same).withColumn(
+        "__mix_copy", F.explode(F.sequence(F.lit(1).cast("long"), F.ceil(words / size))))
+    text = F.when(F.col("__mix_copy") * size > words, first_words(docs[text_col], words % size)).otherwise(docs[text_col])
+    return rows.select(*[text.alias(c) if c == text_col else docs[c] for c in docs.columns])

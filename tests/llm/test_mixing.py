@@ -89,6 +89,23 @@ def test_mixed_rows_keep_all_columns(spark):
     assert found.groupBy("id", "source", "text").count().where("count > 4").count() == 0
 
 
+def test_sources_of_long_documents_meet_their_targets(spark):
+    """Made-up sources: one long document alone, one among short ones, and short ones only."""
+    text = lambda i, n: " \n" + " ".join(f"{i}w{k}\t" for k in range(n))
+    rows = [(0, "alone", text(0, 9000)), (1, "led", text(1, 9000))]
+    rows += [(i, "led" if i % 2 else "short", text(i, 40)) for i in range(2, 600)]
+    docs = spark.createDataFrame(rows, "id long, source string, text string")
+    target = {r.source: r.target for r in mixing.mix(docs, [1, 3, 4], 0.6).collect()}
+    assert target["alone"] < 4500
+    taken, texts = dict.fromkeys(target, 0), dict((i, t.split()) for i, _, t in rows)
+    for r in mixing.mixed_rows(docs, "id", "source", "text", [1, 3, 4], 0.6).collect():
+        words = r.text.split()
+        assert words and words == texts[r.id][:len(words)]
+        taken[r.source] += len(words)
+    for source in target:
+        assert abs(taken[source] - target[source]) <= 130, source
+
+
 def test_empty_tables(spark):
     assert mixing.mix(made_up_docs(spark).limit(0), [1], 1.0).collect() == []
     blank = spark.createDataFrame([(1, None, None)], "id long, source string, text string")
