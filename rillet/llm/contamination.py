@@ -7,6 +7,8 @@ as many as could be missing at the threshold, plus one.  So a document that hold
 enough of an item holds at least one hash of its sketch, and none is missed.  Each
 candidate is then checked on all shingles of the item.
 
+An item too short for a shingle is searched for as a run of its own length.
+
 Items are broadcast a bounded number of bytes at a time, and documents are never
 shuffled.
 """
@@ -24,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .words import pieces, shingle_sets, shingles, utf8
+from .words import distinct, pieces, shingle_sets, shingles, utf8, word_spans
 
 #: Words in a shingle.
 SIZE = 5
@@ -37,9 +39,21 @@ STEP = 1.25
 _FILTER = np.uint64((1 << 20) - 1)
 
 
+def _equal(hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Places in ``hashes`` and in the sorted ``keys`` of all equal pairs."""
+    low = np.searchsorted(keys, hashes, "left")
+    many = np.searchsorted(keys, hashes, "right") - low
+    return (np.repeat(np.arange(len(hashes)), many),
+            np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum()))
+
+
 @dataclass(frozen=True)
 class Index:
-    """Shingles of some items, and their sketches sorted by hash."""
+    """Shingles of some items, and their sketches sorted by hash.
+
+    ``short`` has, by number of words, the sorted hashes and the numbers of the items
+    that are shorter than a shingle.
+    """
 
     ids: pa.Array
     hashes: np.ndarray
@@ -48,18 +62,22 @@ class Index:
     owners: np.ndarray
     present: np.ndarray
     percent: int
+    short: dict[int, tuple[np.ndarray, np.ndarray]]
 
     def matches(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
         """Text number, item number and shared shingles of each match."""
         found = []
         for start, end in pieces(texts):
-            hashes, offsets = shingles(*utf8(texts.slice(start, end - start)), SIZE)
+            data = utf8(texts.slice(start, end - start))
+            for size, (keys, owners) in self.short.items():
+                hashes, offsets = distinct(*shingles(*data, size))
+                place, key = _equal(hashes, keys)
+                text = np.searchsorted(offsets, place, "right") - 1
+                found.extend((start + t, item, 1) for t, item in zip(text, owners[key]))
+            hashes, offsets = shingles(*data, SIZE)
             hit = np.flatnonzero(self.present[hashes & _FILTER])
-            low = np.searchsorted(self.keys, hashes[hit], "left")
-            many = np.searchsorted(self.keys, hashes[hit], "right") - low
-            hit, low, many = hit[many > 0], low[many > 0], many[many > 0]
-            text = np.repeat(np.searchsorted(offsets, hit, "right") - 1, many)
-            key = np.repeat(low - np.cumsum(many) + many, many) + np.arange(many.sum())
+            place, key = _equal(hashes[hit], self.keys)
+            text = np.searchsorted(offsets, hit[place], "right") - 1
             pairs = np.unique(np.stack([text, self.owners[key]], 1), axis=0) if len(key) else []
             last, own = -1, None
             for text, item in pairs:
@@ -82,8 +100,8 @@ def sketch_length(size: int, percent: int) -> int:
 
 def index(ids: pa.Array, texts: pa.Array, percent: int = LEAST_PERCENT) -> Index:
     hashes, offsets = shingle_sets(texts, SIZE)
-    size = np.diff(offsets)
-    keep = [sketch_length(int(n), percent) if n else 0 for n in size]
+    size, words = np.diff(offsets), np.diff(word_spans(*utf8(texts))[2])
+    keep = [sketch_length(int(n), percent) if many >= SIZE else 0 for n, many in zip(size, words)]
     # The shingles of an item are sorted, so its smallest hashes come first.
     keys = [hashes[start:start + n] for start, n in zip(offsets, keep)]
     keys = np.concatenate(keys) if keys else np.zeros(0, np.uint64)
@@ -91,7 +109,14 @@ def index(ids: pa.Array, texts: pa.Array, percent: int = LEAST_PERCENT) -> Index
     order = np.argsort(keys, kind="stable")
     present = np.zeros(int(_FILTER) + 1, bool)
     present[keys & _FILTER] = True
-    return Index(ids, hashes, offsets, keys[order], owners[order], present, percent)
+    short = {}
+    for many in range(1, SIZE):
+        if len(items := np.flatnonzero(words == many)):
+            # The one shingle of a short text is the hash of its run of words plus their number.
+            runs = hashes[offsets[items]] - np.uint64(many)
+            by_hash = np.argsort(runs, kind="stable")
+            short[many] = runs[by_hash], items[by_hash]
+    return Index(ids, hashes, offsets, keys[order], owners[order], present, percent, short)
 
 
 def _indexes(items: DataFrame, percent: int) -> list[Callable[[], Index]]:
@@ -112,8 +137,8 @@ def search(docs: DataFrame, items: DataFrame, percent: int = LEAST_PERCENT) -> D
 
     ``docs`` has columns id and text, ``items`` has item_id and text.  Returns id,
     item_id, shared (distinct shingles in both) and item_shingles.  Null and empty texts
-    match nothing.  An item of fewer than five words matches only a text of just these
-    words.  A repeated row matches as often as it occurs.
+    match nothing.  An item of fewer than five words counts as one shingle, held by every text
+    in which these words follow each other.  A repeated row matches as often as it occurs.
     """
     session = docs.sparkSession
     kinds = dict(docs.dtypes)["id"], dict(items.dtypes)["item_id"]

@@ -21,7 +21,8 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     expected = []
     for i, text in rows:
         for item, wanted in items:
-            own, asked = shingle_set(text), shingle_set(wanted)
+            asked = shingle_set(wanted)
+            own = shingle_set(text, min(5, len(words(wanted))) or 5)
             if asked and 100 * len(own & asked) >= 80 * len(asked):
                 expected.append((i, item, len(own & asked), len(asked)))
     docs = spark.createDataFrame(rows, "id long, text string").withColumn("shared", F.lit(0))
@@ -35,6 +36,17 @@ def test_matches_equal_brute_force(spark, monkeypatch):
     assert clean == {i for i, _ in rows} - {r[0] for r in expected}
 
 
+def test_short_items_are_found_inside_longer_documents(spark):
+    docs = spark.createDataFrame([(1, "x y One two three z q"), (2, "one two"), (3, "two one three four five six"),
+                                  (4, ""), (5, "five four three two one two")], "id long, text string")
+    items = spark.createDataFrame([(1, "six"), (2, "one TWO"), (3, "one two three"), (4, "y one two three"),
+                                   (5, "one two")], "item_id long, text string")
+    found = sorted(map(tuple, contamination.search(docs, items).collect()))
+    assert found == [(1, 2, 1, 1), (1, 3, 1, 1), (1, 4, 1, 1), (1, 5, 1, 1), (2, 2, 1, 1), (2, 5, 1, 1), (3, 1, 1, 1),
+                     (5, 2, 1, 1), (5, 5, 1, 1)]
+    assert [r.id for r in contamination.without_items(docs, items).collect()] == [4]
+
+
 def test_empty_tables(spark):
     docs = spark.createDataFrame([(1, "a b c d e f")], "id long, text string")
     items = spark.createDataFrame([(1, "a b c d e")], "item_id long, text string")
