@@ -179,9 +179,9 @@ class CountTree:
 
     def __init__(self, points: list[np.ndarray], sizes: np.ndarray, percent: int) -> None:
         self.percent, self.sizes = percent, sizes
-        # Counts of many groups add up to those of fewer.
-        groups = min(map(len, points))
-        self.points = np.array([p.reshape(-1, groups).sum(0, dtype=np.uint16) for p in points])
+        # Counts of many groups add up to those of fewer, up to the size of the whole set.
+        groups, kind = min(map(len, points)), np.min_scalar_type(int(sizes.max()))
+        self.points = np.array([p.reshape(-1, groups).sum(0, dtype=kind) for p in points])
         self.order = np.argsort(self.sizes, kind="stable")
         # Each level has the largest counts and the smallest size below each of its nodes.
         self.levels = [(self.points[self.order], self.sizes[self.order])]

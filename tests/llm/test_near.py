@@ -70,6 +70,13 @@ def test_tree_search_never_misses_a_similar_set():
                 assert j in found
 
 
+def test_tree_finds_very_long_sets_beside_a_short_one():
+    long = np.random.default_rng(2).integers(0, 1 << 63, 1_200_000).astype(np.uint64)
+    sizes = np.array([len(long), len(long), 10])
+    points = near.group_counts(np.concatenate([long, long, long[:10]]), np.append(0, np.cumsum(sizes)))
+    assert 1 in near.CountTree(points, sizes, 80).near(0)
+
+
 def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (-5, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
