@@ -23,11 +23,12 @@ import sys
 
 import pandas as pd
 from pyspark import cloudpickle
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from .windows import _latest, _path
+from ..operators.scan import job
+from .windows import _latest, _path, feed_watermark
 
 LIVE_SCHEMA = "key string, r_event bigint, r_arrival bigint"
 KEPT_SCHEMA = "seq bigint, key string, ts_s bigint"
@@ -70,10 +71,7 @@ def dedup_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str,
     prev_max = spark.read.parquet(prev_max_path).first()["m"] if prev_max_path else None
     live = (spark.read.schema(LIVE_SCHEMA).parquet(prev_live_path) if prev_live_path
             else spark.createDataFrame([], LIVE_SCHEMA))
-    # The batch is bounded by the trigger, so one ordered pass over it is small.
-    w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    views = batch.withColumn("watermark", F.greatest(F.max("event_ms").over(w), F.lit(prev_max).cast("long"))
-                             - F.lit(bound_ms))
+    views = feed_watermark(batch, prev_max, bound_ms)
     joined = views.join(live, "key", "full_outer")
     steps = joined.groupBy("key").applyInPandas(lambda pdf: expire_key(pdf, ttl_ms), STEP_SCHEMA)
     steps = steps.persist()
@@ -95,7 +93,8 @@ def start_dedup(views: DataFrame, state_root: str, out_root: str, checkpoint: st
                 bound_ms: int = 1_001, available_now: bool = True) -> StreamingQuery:
     """Run the expiring de-duplication on a stream of views."""
     writer = (views.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: dedup_batch(df, bid, state_root, out_root, ttl_ms, bound_ms)))
+              .foreachBatch(job()(
+                  lambda df, bid: dedup_batch(df, bid, state_root, out_root, ttl_ms, bound_ms))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()

@@ -19,11 +19,13 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..operators.lateness import window_start
+from ..operators.lateness import watermark_before, window_start
+from ..operators.scan import job, with_bucket
+from ..plans.common import feed_stats
 
 OPEN_SCHEMA = "word string, window_start bigint, count bigint"
 
@@ -53,6 +55,16 @@ def _latest(spark, root: str, kind: str, before: int):
     return os.path.join(folder, f"batch={ids[-1]:012d}") if ids else None
 
 
+def feed_watermark(batch: DataFrame, prev_max: int | None, bound_ms: int) -> DataFrame:
+    """Add the ``watermark`` that each row of a micro-batch meets, by an ordered scan over buckets of ``seq``.
+
+    ``prev_max`` is the feed maximum carried from earlier batches.
+    """
+    placed = with_bucket(batch, "__bucket", "seq", feed_stats(batch, "seq").cuts)
+    seen = watermark_before(placed, ["seq"], "__bucket", "event_ms", bound_ms).drop("__bucket")
+    return seen.withColumn("watermark", F.greatest("watermark", F.lit(prev_max).cast("long") - F.lit(bound_ms)))
+
+
 def window_counts_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str,
                         size_ms: int, bound_ms: int) -> None:
     """Process one micro-batch of events (``seq``, ``event_ms``, ``word``)."""
@@ -62,10 +74,7 @@ def window_counts_batch(batch: DataFrame, batch_id: int, state_root: str, out_ro
     prev_max = spark.read.parquet(prev_max_path).first()["m"] if prev_max_path else None
     open_windows = (spark.read.schema(OPEN_SCHEMA).parquet(prev_open_path) if prev_open_path
                     else spark.createDataFrame([], OPEN_SCHEMA))
-    # The batch is bounded by the trigger, so one ordered pass over it is small.
-    w = Window.orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
-    ev = batch.withColumn("__before", F.greatest(F.max("event_ms").over(w), F.lit(prev_max).cast("long")))
-    ev = ev.withColumn("watermark", F.col("__before") - bound_ms)
+    ev = feed_watermark(batch, prev_max, bound_ms)
     ws = window_start("event_ms", size_ms)
     kept = ev.where(F.col("watermark").isNull() | (F.col("watermark") < ws + F.lit(size_ms - 1)))
     added = kept.groupBy("word", ws.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))
@@ -100,7 +109,8 @@ def start_window_counts(events: DataFrame, state_root: str, out_root: str, check
                         available_now: bool = True) -> StreamingQuery:
     """Run the exact window count on a stream of events."""
     writer = (events.writeStream.option("checkpointLocation", checkpoint)
-              .foreachBatch(lambda df, bid: window_counts_batch(df, bid, state_root, out_root, size_ms, bound_ms)))
+              .foreachBatch(job()(
+                  lambda df, bid: window_counts_batch(df, bid, state_root, out_root, size_ms, bound_ms))))
     if available_now:
         writer = writer.trigger(availableNow=True)
     return writer.start()
