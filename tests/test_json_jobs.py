@@ -4,7 +4,7 @@ import json
 
 import pandas as pd
 
-from conftest import data_root
+from data import data_root
 from rillet.plans import equipment, records
 
 
