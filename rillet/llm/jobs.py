@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
+import hashlib
 import os
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..plans.common import table
-from . import contamination, mixing, near, quality, repeats, tokens, topk, toxicity, warc
+from . import bpe, clusters, contamination, mixing, near, quality, repeats, tokens, topk, toxicity, warc
 from .labelled import fold
 
 #: Weights that sources take in turn, the mix's words for each word there is, and the most repeats.
@@ -23,9 +24,9 @@ def _labels(spark: SparkSession, base_dir: str) -> DataFrame:
     return table(spark, base_dir, "labels").withColumnRenamed("doc_id", "id")
 
 
-def tokenizer_json(folder: str | None = None) -> str:
-    """The byte-level BPE tokenizer in ``folder``, by default the one that TOKENIZER_DIR names."""
-    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"), encoding="utf-8") as file:
+def tokenizer_json(folder: str | None = None, name: str = "byte_bpe_50k.json") -> str:
+    """A tokenizer file in ``folder``, by default in the one that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], name), encoding="utf-8") as file:
         return file.read()
 
 
@@ -79,6 +80,15 @@ def token_files(spark: SparkSession, base_dir: str) -> DataFrame:
     return tokens.round_trip(_docs(spark, base_dir), tokenizer_json()).withColumnRenamed("id", "doc_id")
 
 
+def subword_round_trip(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Encode all documents to subword ids, decode them again, and return digests of both."""
+    found = bpe.round_trip(_docs(spark, base_dir), tokenizer_json(name="word_bpe_49k.json"))
+    ids = F.array_join(F.col("ids").cast("array<string>"), " ")
+    return found.select(F.col("id").alias("doc_id"), F.size("ids").cast("long").alias("n_tokens"),
+                        F.sha2(ids.cast("binary"), 256).alias("ids_sha256"),
+                        F.sha2(F.col("text").cast("binary"), 256).alias("decoded_sha256"))
+
+
 def benchmark_leaks(spark: SparkSession, base_dir: str) -> DataFrame:
     """Documents that hold a benchmark item, with the share of the item's word shingles in them."""
     found = contamination.search(_docs(spark, base_dir), table(spark, base_dir, "benchmark"))
@@ -91,3 +101,16 @@ def similar_vectors(spark: SparkSession, base_dir: str) -> DataFrame:
     vectors = table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
     found = topk.search(vectors, F.col("id") % 50 == 0, k=5)
     return found.select("query_id", "rank", F.col("id").alias("vec_id"), "score")
+
+
+def vector_clusters(spark: SparkSession, base_dir: str) -> DataFrame:
+    """Each vector's cluster and squared distance, with the inertia and a digest of the centroid."""
+    vectors = table(spark, base_dir, "embeddings").select(F.col("vec_id").alias("id"), F.col("embedding").alias("vector"))
+    assigned, centroids = clusters.cluster(vectors, k=8, rounds=10, dims=64, scale=1024, seed=3)
+    inertia = dict(assigned.groupBy("cluster").agg(F.sum("distance")).collect())  # one row a cluster
+    rows = [(number, inertia.get(number, 0), sum(inertia.values()),
+             hashlib.sha256(",".join(map(str, centroid)).encode()).hexdigest())
+            for number, centroid in enumerate(centroids)]
+    about = spark.createDataFrame(rows, "cluster int, cluster_inertia long, inertia long, centroid_sha256 string")
+    return assigned.join(F.broadcast(about), "cluster").select(
+        F.col("id").alias("vec_id"), "cluster", "distance", "cluster_inertia", "inertia", "centroid_sha256")
