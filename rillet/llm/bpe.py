@@ -21,6 +21,7 @@ import pyarrow as pa
 import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 
+from .shared import give_back
 from .words import pieces, utf8
 
 #: Bytes of text that are encoded at once; a single longer text is encoded as a whole.
@@ -186,6 +187,7 @@ def _tokenized(docs: DataFrame, tokenizer: str, texts: bool) -> DataFrame:
                 if texts:
                     columns.append(joined(ids, encoder.merges.strings))
                 yield pa.record_batch(columns, names)
+        give_back()
 
     rows = docs.select("id", docs["text"].cast("string").alias("text"))
     schema = f"id {rows.schema['id'].dataType.simpleString()}, ids array<int>"

@@ -26,6 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from .shared import give_back
 from .words import distinct, pieces, shingle_sets, shingles, utf8, word_spans
 
 #: Words in a shingle.
@@ -172,6 +173,7 @@ def without_items(docs: DataFrame, items: DataFrame, text_col: str = "text",
                 keep = np.ones(len(batch), bool)
                 keep[shared.value.matches(batch.column(text_col))[0]] = False
                 yield batch.filter(pa.array(keep))
+            give_back()
 
         docs = docs.mapInArrow(run, docs.schema)
     return docs

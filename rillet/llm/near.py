@@ -27,7 +27,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .components import components
-from .shared import saved
+from .shared import give_back, saved
 from .words import distinct, mix, pieces, shingle_sets, shingles, utf8
 
 #: Words in a shingle, and the least similarity in percent.
@@ -59,6 +59,7 @@ def _counts(docs: DataFrame) -> np.ndarray:
         squeeze = zstandard.ZstdCompressor(level=1)
         packed = [squeeze.compress(x.tobytes()) for x in np.split(total, SLICES)]
         yield pa.record_batch([pa.array(range(SLICES)), pa.array(packed)], ["slice", "counts"])
+        give_back()
 
     def add(group: pa.Table) -> pa.Table:
         plain = zstandard.ZstdDecompressor()
@@ -141,6 +142,7 @@ def _candidates(docs: DataFrame, percent: int) -> DataFrame:
                 yield pa.record_batch([pa.array(column, kind) for column, kind in
                                        zip(zip(*rows), (pa.int64(), pa.binary(), pa.binary()))],
                                       ["bucket", "listed", "docs"])
+        give_back()
 
     def match(group: pa.Table) -> pa.Table:
         plain, found, parts = zstandard.ZstdDecompressor(), [], []
@@ -304,6 +306,7 @@ def _similar(docs: DataFrame, nodes: DataFrame, clusters: DataFrame, percent: in
                 node, tile = rows["node"].to_numpy()[own], rows["tile"].to_numpy()[own]
                 tree = CountTree(group_counts(hashes, offsets), np.diff(offsets), percent)
                 found += [(node[a], node[b]) for a, b in links(tree, tile, Sets(hashes, offsets).shared)]
+        give_back()
         return _pairs(found)
 
     placed = _tiled(nodes.drop("point"), clusters)

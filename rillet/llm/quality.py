@@ -20,6 +20,7 @@ import zstandard
 from pyspark.sql import Column, DataFrame
 
 from .labelled import collected, sample
+from .shared import give_back
 from .words import mix, pieces, utf8, word_hashes, word_spans
 
 #: Buckets of terms.
@@ -167,5 +168,6 @@ def good_rows(docs: DataFrame, text_col: str, model: Model, least: float) -> Dat
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             yield batch.filter(pa.array(_scores(batch.column(text_col), shared.value) >= least))
+        give_back()
 
     return docs.mapInArrow(run, docs.schema)

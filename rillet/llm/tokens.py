@@ -14,13 +14,13 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from . import packing
-from .shared import new_folder, opened, saved, written
+from .shared import give_back, new_folder, opened, saved, written
 from .words import pieces, utf8
 
 #: Bytes of text that are encoded at once.
-PIECE_BYTES = 12 << 20
+PIECE_BYTES = 2 << 20
 #: Text parts whose ids a task remembers.
-MOST_KNOWN = 600_000
+MOST_KNOWN = 400_000
 
 # Kinds of bytes: 0 letter, 1 digit, 2 sign, 3 space, 4 other white space, 5 all others.
 _KIND = np.full(256, 5, np.uint8)
@@ -125,6 +125,7 @@ def write_ids(docs: DataFrame, tokenizer: str, folder: str, end_id: int = 0) ->
         name = f"part-{TaskContext.get().partitionId():06d}.ids"
         with written(folder, name) as out:
             n_docs, n_ids = packing.write(out, width, parts())
+        give_back()
         yield pa.record_batch([pa.array([name]), pa.array([n_docs]), pa.array([n_ids])], ["file", "n_docs", "n_ids"])
 
     partitions = int(session.conf.get("spark.sql.shuffle.partitions"))
@@ -155,6 +156,7 @@ def read_ids(files: DataFrame, folder: str) -> DataFrame:
                         yield pa.record_batch([pa.array(reader.docs[low:low + 1000]), pa.array(at[:-1] + start),
                                                pa.array(np.diff(at)), pa.array(sums, pa.int64())],
                                               ["id", "start", "n_tokens", "ids_crc32"])
+        give_back()
 
     # Each file is read by a task of its own.
     spread = files.repartition(int(files.sparkSession.conf.get("spark.sql.shuffle.partitions")))
