@@ -4,7 +4,7 @@ Merges are applied in order of rank with a priority queue over a doubly linked l
 symbols: a merge joins two neighbours, which makes queued merges of either one stale, and
 puts the merges with the new neighbours into the queue.  So a word of n symbols takes
 n log n steps, however long it is.  Texts are cut at ASCII white space, and each task
-merges every distinct piece once.
+merges every distinct word once.
 """
 
 from __future__ import annotations
@@ -13,6 +13,7 @@ import heapq
 import json
 import os
 import re
+from array import array
 from collections.abc import Iterator
 from functools import lru_cache
 
@@ -25,12 +26,18 @@ from .shared import give_back
 from .words import pieces, utf8
 
 #: Bytes of text that are encoded at once; a single longer text is encoded as a whole.
-TEXT_BYTES = 4 << 20
-#: Bytes of pieces and their ids that a task remembers.
-KNOWN_BYTES = 48 << 20
+TEXT_BYTES = 12 << 20
+#: Bytes of words and their ids that a task remembers.
+KNOWN_BYTES = 96 << 20
 #: What an entry of that memory takes beside its text and ids.
 _ENTRY_BYTES = 200
 
+#: Symbol ids and places in a word, packed into one number.
+_ID_BITS, _PLACE_BITS = 24, 40
+_ID, _PLACE = (1 << _ID_BITS) - 1, (1 << _PLACE_BITS) - 1
+#: In place of a symbol that was merged into the one before it.
+_GONE = -1
+
 
 class Merges:
     """The vocabulary and ranked merges of a BPE tokenizer, from its JSON text."""
@@ -50,7 +57,9 @@ class Merges:
         self.normalizer, self.splitter = library.normalizer, library.pre_tokenizer
         self.ids: dict[str, int] = model["vocab"]
         merges = (m.split(" ") if isinstance(m, str) else m for m in model["merges"])
-        self.ranks = {(left, right): rank for rank, (left, right) in enumerate(merges)}
+        #: By the ids of two neighbours: the rank of their merge and the id that they become.
+        self.joins = {self.ids[left] << _ID_BITS | self.ids[right]: rank << _ID_BITS | self.ids[left + right]
+                      for rank, (left, right) in enumerate(merges)}
         self.end = model.get("end_of_word_suffix") or ""
         self.added = {t["content"]: t["id"] for t in added}
         longest_first = sorted(map(re.escape, self.added), key=len, reverse=True)
@@ -59,48 +68,53 @@ class Merges:
         #: Vocabulary strings by id; null where no id is in use.
         self.strings = pa.array([words.get(i) for i in range(max(words, default=-1) + 1)], pa.string())
 
-    def merged(self, word: str) -> list[str]:
-        """The symbols of a word when no more merge applies."""
-        symbols: list[str | None] = [*word[:-1], word[-1] + self.end]
+    def merged(self, word: str) -> list[int]:
+        """The ids of a word's symbols when no more merge applies; characters outside the vocabulary vanish."""
+        joins = self.joins
+        symbols = [self.ids[s] for s in (*word[:-1], word[-1] + self.end) if s in self.ids]
         count = len(symbols)
         before, after = list(range(-1, count - 1)), list(range(1, count + 1))
-        rank = lambda i, j: self.ranks.get((symbols[i], symbols[j]))
-        queue = [(r, i) for i in range(count - 1) if (r := rank(i, i + 1)) is not None]
+        # An entry holds the merge's rank, its new symbol and its place, from high bits to low.
+        queue = [join << _PLACE_BITS | i for i, pair in enumerate(zip(symbols, symbols[1:]))
+                 if (join := joins.get(pair[0] << _ID_BITS | pair[1])) is not None]
         heapq.heapify(queue)
         while queue:
-            best, left = heapq.heappop(queue)
+            entry = heapq.heappop(queue)
+            left, join = entry & _PLACE, entry >> _PLACE_BITS
             right = after[left]
-            # A rank belongs to one pair, so another rank here means that a neighbour has changed.
-            if right == count or symbols[left] is None or rank(left, right) != best:
+            # Each pair has its own merge, so another one here means that a neighbour has changed.
+            if right == count or joins.get(symbols[left] << _ID_BITS | symbols[right]) != join:
                 continue
-            symbols[left] += symbols[right]
-            symbols[right] = None
-            after[left] = after[right]
-            if after[left] < count:
-                before[after[left]] = left
-            for i, j in ((before[left], left), (left, after[left])):
-                if i >= 0 and j < count and (r := rank(i, j)) is not None:
-                    heapq.heappush(queue, (r, i))
-        return [s for s in symbols if s is not None]
-
-    def encode(self, text: str) -> list[int]:
-        """Ids of a text; added tokens are found in the text as it is, all else is normalised first."""
-        ids: list[int] = []
+            symbols[left], symbols[right] = join & _ID, _GONE
+            after[left] = right = after[right]
+            if right < count:
+                before[right] = left
+                if (join := joins.get(symbols[left] << _ID_BITS | symbols[right])) is not None:
+                    heapq.heappush(queue, join << _PLACE_BITS | left)
+            left = before[left]
+            if left >= 0 and (join := joins.get(symbols[left] << _ID_BITS | symbols[after[left]])) is not None:
+                heapq.heappush(queue, join << _PLACE_BITS | left)
+        return [s for s in symbols if s != _GONE]
+
+    def words(self, text: str) -> Iterator[str | int]:
+        """The words of a text to merge, and the ids of added tokens between them.
+
+        Added tokens are found in the text as it is; all else is normalised first.
+        """
         for part in self.cut.split(text) if self.cut else [text]:
             if part in self.added:
-                ids.append(self.added[part])
-                continue
-            for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
-                ids.extend(self.ids[s] for s in self.merged(word) if s in self.ids)
-        return ids
+                yield self.added[part]
+            elif part:
+                for word, _ in self.splitter.pre_tokenize_str(self.normalizer.normalize_str(part)):
+                    yield word
 
 
 class Encoder:
-    """Encodes columns of texts and remembers the ids of the pieces it has seen."""
+    """Encodes columns of texts and remembers the ids of the words it has seen."""
 
     def __init__(self, tokenizer: str) -> None:
         self.merges = Merges(tokenizer)
-        self.known: dict[str, bytes] = {}
+        self.known: dict[str | int, bytes] = {}
         self.held = 0
 
     def __call__(self, texts: pa.Array) -> pa.ListArray:
@@ -120,14 +134,17 @@ class Encoder:
         return pa.ListArray.from_arrays(pa.array(ends[np.searchsorted(cuts, at)], pa.int32()), pa.array(ids))
 
     def _ids(self, part: str) -> bytes:
-        ids = self.known.get(part)
+        return b"".join([self._merged(word) for word in self.merges.words(part)])
+
+    def _merged(self, word: str | int) -> bytes:
+        ids = self.known.get(word)
         if ids is None:
-            ids = np.array(self.merges.encode(part), np.int32).tobytes()
-            more = len(part) + len(ids) + _ENTRY_BYTES
+            ids = array("i", [word] if isinstance(word, int) else self.merges.merged(word)).tobytes()
+            more = (0 if isinstance(word, int) else len(word)) + len(ids) + _ENTRY_BYTES
             if self.held + more > KNOWN_BYTES:
                 self.known, self.held = {}, 0
             if more <= KNOWN_BYTES:
-                self.known[part] = ids
+                self.known[word] = ids
                 self.held += more
         return ids
 

@@ -1,5 +1,6 @@
 import random
 
+import pyarrow as pa
 import pytest
 from brute import made_up_texts
 from tokenizers import Tokenizer
@@ -36,15 +37,13 @@ def test_ids_and_texts_equal_the_library(spark, tokenizer):
 
 
 def test_random_words_merge_like_the_library(tokenizer):
-    rng, merges, library = random.Random(7), bpe.Merges(tokenizer), Tokenizer.from_str(tokenizer)
+    rng, encoder, library = random.Random(7), bpe.Encoder(tokenizer), Tokenizer.from_str(tokenizer)
     for _ in range(3000):
         text = "".join(rng.choices("aeinorst'’ .é1Z", k=rng.randint(0, 40)))
-        assert merges.encode(text) == library.encode(text, add_special_tokens=False).ids, text
+        assert encoder(pa.array([text]))[0].as_py() == library.encode(text, add_special_tokens=False).ids, text
 
 
 def test_a_small_memory_gives_the_same_ids(tokenizer, monkeypatch):
-    import pyarrow as pa
-
     texts = pa.array([t for _, t in made_up_texts(2)])
     want = bpe.Encoder(tokenizer)(texts)
     monkeypatch.setattr(bpe, "KNOWN_BYTES", 1000)
