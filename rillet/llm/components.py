@@ -13,18 +13,23 @@ def components(edges: DataFrame) -> DataFrame:
 
     Large-star and small-star steps in turn link every node to the smallest one it knows
     (Kiveris et al., 2014); the number of rounds grows with the logarithm of a component's
-    size.  Each round is kept in the shared folder, and only two numbers a round reach the driver.
+    size.  Each round is kept in the shared folder, and only one flag a round reaches the driver.
     """
     edges = edges.where("a <> b").select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
-    edges, before = saved(edges), None
-    while True:
-        found = edges.agg(F.count(F.lit(1)), F.sum(F.xxhash64("a", "b").cast("decimal(38,0)"))).first()
-        if found == before:
-            # Every edge now leads from a node to the root of its component.
-            roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
-            return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots)
-        before = found
+    edges = saved(edges)
+    while not _all_stars(edges):
         edges = saved(_small_star(_large_star(edges)))
+    # Every edge now leads from a node to the root of its component.
+    roots = edges.select(F.col("b").alias("node"), F.col("b").alias("root")).distinct()
+    return edges.select(F.col("a").alias("node"), F.col("b").alias("root")).unionAll(roots)
+
+
+def _all_stars(edges: DataFrame) -> bool:
+    """True when every node has one smaller neighbour at most, and none besides larger ones."""
+    ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionAll(
+        edges.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
+    nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
+    return not nodes.agg(F.max(F.col("below") + F.col("above") > 1)).first()[0]
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
