@@ -11,7 +11,7 @@ with the cosines as weights.
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
@@ -99,10 +99,14 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "quality", learn: Colum
     rows = sample(docs, labels, label, most, learn)
     kind = dict(rows.dtypes)["id"]
     table = collected(rows.mapInArrow(_counted, f"id {kind}, label int, counts binary"))
-    plain, counts = zstandard.ZstdDecompressor(), np.empty((len(table), TERMS), np.float32)
-    for row, packed in zip(counts, table["counts"]):
-        row[:] = np.frombuffer(plain.decompress(packed.as_py()), "<u4")
-    return _learn(counts, table["label"].to_numpy().astype(np.float32))
+    plain = zstandard.ZstdDecompressor()
+
+    def blocks() -> Iterator[np.ndarray]:
+        for start in range(0, len(table), BLOCK_ROWS):
+            packed = table["counts"][start:start + BLOCK_ROWS].to_pylist()
+            yield np.stack([np.frombuffer(plain.decompress(row), "<u4") for row in packed]).astype(np.float32)
+
+    return _learn(blocks, table["label"].to_numpy().astype(np.float32))
 
 
 def _weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
@@ -111,16 +115,26 @@ def _weigh(counts: np.ndarray, weights: np.ndarray) -> np.ndarray:
     return _unit(rows)
 
 
-def _learn(counts: np.ndarray, labels: np.ndarray) -> Model:
-    weights = np.log((1 + len(counts)) / (1 + (counts > 0).sum(0))).astype(np.float32) + 1
-    rows = _weigh(counts, weights)
+def _learn(blocks: Callable[[], Iterator[np.ndarray]], labels: np.ndarray) -> Model:
+    """The model of term counts that ``blocks`` unpacks anew for each pass, so that few are held at once."""
+    held = sum(((counts > 0).sum(0) for counts in blocks()), np.zeros(TERMS, np.int64))
+    weights = np.log((1 + len(labels)) / (1 + held)).astype(np.float32) + 1
     # Randomised subspace iteration: the leading right singular vectors.
     space = np.random.default_rng(1).standard_normal((TERMS, DIMENSIONS + 16)).astype(np.float32)
     for _ in range(4):
-        space, _ = np.linalg.qr(rows.T @ (rows @ space))
-    _, _, turn = np.linalg.svd(rows @ space, full_matrices=False)
+        total = np.zeros_like(space)
+        for counts in blocks():
+            rows = _weigh(counts, weights)
+            total += rows.T @ (rows @ space)
+        space, _ = np.linalg.qr(total)
+
+    def placed(space: np.ndarray) -> np.ndarray:
+        return np.concatenate([np.zeros((0, space.shape[1]), np.float32),
+                               *(_weigh(counts, weights) @ space for counts in blocks())])
+
+    _, _, turn = np.linalg.svd(placed(space), full_matrices=False)
     space = np.ascontiguousarray((space @ turn.T)[:, :DIMENSIONS])
-    return Model(weights, space, _unit(rows @ space), labels)
+    return Model(weights, space, _unit(placed(space)), labels)
 
 
 def votes(counts: np.ndarray, model: Model) -> np.ndarray:
