@@ -63,6 +63,19 @@ def object_map(value) -> Column:
     return F.from_json(_with_marker(value), "array<map<string,string>>", _STRICT)
 
 
+_NUMBER = r"-?[0-9][0-9.eE+-]*"
+
+
+def numbers_quoted(value) -> Column:
+    """The body with every number outside strings put in quotes, to read numbers as they are written.
+
+    Spark's parser rewrites numbers such as ``1.50`` and ``1e3``.  Whether the body is valid
+    must be told from the body itself.
+    """
+    marked = F.regexp_replace(_c(value), rf'("(?:[^"\\]|\\.)*+")|({_NUMBER})', "$1\x01$2\x01")
+    return F.translate(F.replace(marked, F.lit("\x01\x01"), F.lit("")), "\x01", '"')
+
+
 def first_object(parsed) -> Column:
     """The body's fields in a parse of :func:`object_fields` or :func:`object_map`."""
     return F.get(_c(parsed), F.lit(0))

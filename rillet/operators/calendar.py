@@ -140,16 +140,17 @@ def normalize_dates(df: DataFrame, col: str, out_pattern: str = "yyyy/MM/dd",
     A ``-`` after the first character selects the ISO form
     ``yyyy-MM-dd[ HH:mm:ss]`` (trailing text ignored, read as UTC); anything
     else is read as ``EEE MMM dd HH:mm:ss zzz yyyy`` with the zone looked up in
-    ``zones`` (abbreviation to offset in ms; UTC and GMT are known).  Adds
-    ``day_key`` and ``epoch_s`` (0 when unreadable) and ``text`` in
-    ``out_pattern`` (``''`` when unreadable).  Impossible dates such as
+    ``zones`` (abbreviation to offset in ms; UTC, GMT and forms such as
+    GMT+08:00 are known).  Adds ``day_key`` and ``epoch_s`` (0 when unreadable),
+    ``text``, the day in ``out_pattern``, and ``minute_text`` as
+    ``yyyy-MM-dd HH:mm`` (both ``''`` when unreadable), all in UTC.  Impossible dates such as
     30 February are unreadable.
     """
     zones = {"UTC": 0, "GMT": 0, **(zones or {})}
     c = F.trim(F.col(col))
     iso = c.substr(2, 1 << 30).contains("-")
     iso_rx = r"^(\d{4})-(\d{2})-(\d{2})(?:[ T](\d{2}):(\d{2}):(\d{2}))?"
-    java_rx = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([A-Za-z]+) (\d{4})"
+    java_rx = r"^[A-Za-z]{3} ([A-Za-z]{3}) (\d{2}) (\d{2}):(\d{2}):(\d{2}) ([A-Za-z]+)(?:\+(\d{2}):(\d{2}))? (\d{4})"
     month_no = F.element_at(F.create_map(*[x for i, m in enumerate(MONTHS)
                                            for x in (F.lit(m), F.lit(f"{i + 1:02d}"))]),
                             F.regexp_extract(c, java_rx, 1))
@@ -157,7 +158,7 @@ def normalize_dates(df: DataFrame, col: str, out_pattern: str = "yyyy/MM/dd",
     def pick(iso_group, java_part):
         return F.when(iso, F.regexp_extract(c, iso_rx, iso_group)).otherwise(java_part)
 
-    y = pick(1, F.regexp_extract(c, java_rx, 7))
+    y = pick(1, F.regexp_extract(c, java_rx, 9))
     mo = pick(2, month_no)
     dd = pick(3, F.regexp_extract(c, java_rx, 2))
     hh = pick(4, F.regexp_extract(c, java_rx, 3))
@@ -170,10 +171,15 @@ def normalize_dates(df: DataFrame, col: str, out_pattern: str = "yyyy/MM/dd",
     zone_ms = F.when(iso, F.lit(0)).otherwise(F.element_at(
         F.create_map(*[x for k, v in zones.items() for x in (F.lit(k), F.lit(v))]),
         F.regexp_extract(c, java_rx, 6)))
+    away, more = (F.coalesce(F.regexp_extract(c, java_rx, group).try_cast("long"), F.lit(0)) for group in (7, 8))
+    zone_ms = zone_ms + away * 3_600_000 + more * 60_000
     epoch_ms = F.unix_date(day).cast("long") * MS_PER_DAY + hms - zone_ms
+    # A column of its own, as each output would otherwise repeat the parsing.
+    df, epoch_ms = df.withColumn("__epoch_ms", epoch_ms), F.col("__epoch_ms")
     ok = epoch_ms.isNotNull()
     return df.withColumns({
         "day_key": F.when(ok, date_to_key(ms_to_date(epoch_ms))).otherwise(F.lit(0)),
         "epoch_s": F.when(ok, F.floor(epoch_ms / 1000).cast("long")).otherwise(F.lit(0).cast("long")),
         "text": F.when(ok, F.date_format(ms_to_date(epoch_ms), out_pattern)).otherwise(F.lit("")),
-    })
+        "minute_text": F.when(ok, standard_text(epoch_ms).substr(1, 16)).otherwise(F.lit("")),
+    }).drop("__epoch_ms")

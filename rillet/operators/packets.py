@@ -60,10 +60,10 @@ def decode_packets(records: DataFrame, value: str = "value") -> DataFrame:
     return df.withColumn("reason", reason).drop("__is_object")
 
 
-def accepted_packets(records: DataFrame) -> DataFrame:
-    """Decoded packets that passed decoding, with arrival and id columns."""
+def accepted_packets(records: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Decoded packets that passed decoding, with arrival and id columns, and those named in ``also``."""
     return (J.where_parsed(decode_packets(records), F.col("reason") == ACCEPTED)
-            .select("partition", "offset", "arrival_ms", "arrival_us", *PACKET_COLUMNS))
+            .select("partition", "offset", "arrival_ms", "arrival_us", *PACKET_COLUMNS, *also))
 
 
 def landing(records: DataFrame) -> DataFrame:

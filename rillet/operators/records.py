@@ -20,20 +20,24 @@ def _field(name: str) -> Column:
 
 
 def string_or_number(name: str) -> Column:
-    """A typed field when it is a string (as is) or a number (its JSON text); else NULL."""
+    """A typed field when it is a string (as is) or a number (as written); else NULL."""
     field = _field(name)
     number = J.kind(field).rlike("^(BIGINT|DOUBLE|FLOAT|DECIMAL)")
-    return F.when((J.kind(field) == "STRING") | number, J.text(field))
+    written = J.first_object(J.object_fields(J.numbers_quoted("value"), [name]))[name]
+    return F.when(J.kind(field) == "STRING", J.text(field)).when(number, written)
 
 
 def _is_object() -> Column:
     return J.is_object(F.col("value"), "__o")
 
 
-def decode_pings(records: DataFrame) -> DataFrame:
-    """Liveness pings: records whose value is an object with a usable ``deviceId``."""
+def decode_pings(records: DataFrame, also: tuple[str, ...] = ()) -> DataFrame:
+    """Liveness pings: records whose value is an object with a usable ``deviceId``.
+
+    Columns named in ``also`` are passed on.
+    """
     df = _fields(records, [], ["deviceId"])
-    df = df.select(*ARRIVAL, "value", F.when(_is_object(), string_or_number("deviceId")).alias("device_id"),
+    df = df.select(*ARRIVAL, *also, "value", F.when(_is_object(), string_or_number("deviceId")).alias("device_id"),
                    F.spark_partition_id().alias("__task"))
     return J.where_parsed(df, F.col("device_id").isNotNull())
 
@@ -46,7 +50,7 @@ def ping_keys(records: DataFrame) -> DataFrame:
 
 
 def decode_payments(records: DataFrame) -> DataFrame:
-    """Payment messages with typed fields."""
+    """Payment messages with typed fields, all NULL where the value is not a JSON object."""
     df = _fields(records, ["shop_id", "paid_create_time", "system_timestamp",
                            "num_or_timestamp", "amount"], ["order_id", "really_data"])
     o = J.first_object("__o")
@@ -55,21 +59,25 @@ def decode_payments(records: DataFrame) -> DataFrame:
         *ARRIVAL,
         _is_object().alias("is_object"),
         F.when(_is_object(), J.string(o["order_id"])).alias("order_id"),
-        J.integer_text(o["shop_id"]).alias("shop_id"),
-        J.integer_text(o["paid_create_time"]).alias("paid_create_time"),
-        J.integer_text(o["system_timestamp"]).alias("system_timestamp"),
-        o["num_or_timestamp"].alias("num_or_timestamp"),
-        F.when(amount.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"), amount.try_cast("decimal(18,2)")).alias("amount"),
+        *[F.when(_is_object(), J.integer_text(o[name])).alias(name)
+          for name in ("shop_id", "paid_create_time", "system_timestamp")],
+        F.when(_is_object(), o["num_or_timestamp"]).alias("num_or_timestamp"),
+        F.when(_is_object() & amount.rlike(r"^-?[0-9]+(\.[0-9]{1,2})?\z"),
+               amount.try_cast("decimal(18,2)")).alias("amount"),
         (_is_object() & o["really_data"].isNotNull()).alias("really_data"))
 
 
-def decode_status_messages(records: DataFrame) -> DataFrame:
-    """Staff status messages: employee as sent, status when it is a string, integer time."""
-    df = _fields(records, ["employee", "event_timestamp"], ["status"])
+def decode_status_messages(records: DataFrame, strict: bool = False) -> DataFrame:
+    """Staff status messages: employee as text, status when it is a string, integer time.
+
+    With ``strict`` an employee that isn't a string is NULL, as is such a status.
+    """
+    texts = ["status", "employee"] if strict else ["status"]
+    df = _fields(records, [n for n in ("employee", "event_timestamp") if n not in texts], texts)
     return df.select(
         *ARRIVAL, "value",
         _is_object().alias("is_object"),
-        _field("employee").alias("employee"),
+        (J.string(_field("employee")) if strict else _field("employee")).alias("employee"),
         J.string(_field("status")).alias("status"),
         J.integer_text(_field("event_timestamp")).alias("event_timestamp"))
 
@@ -81,9 +89,14 @@ def decode_keyed(records: DataFrame, key_field: str) -> DataFrame:
     ``rejected`` (true when the value is not a JSON object).
     """
     df = records.where(~J.is_blank(F.col("value"))).withColumn("__o", J.object_map(F.col("value")))
+    written = J.first_object(J.object_map(J.numbers_quoted("value")))
+    fields = J.first_object("__o")
+    # Only fractions and exponents read differently from how they are written.
+    exact = F.when(F.col("value").rlike("[0-9][.eE]|-0"), F.transform_values(
+        fields, lambda k, v: F.when(v.rlike(r"^-?[0-9][0-9.eE+-]*\z"), F.element_at(written, k)).otherwise(v))).otherwise(fields)
     return df.withColumns({
-        "fields": F.when(_is_object(), J.first_object("__o")),
-        "key": F.coalesce(F.when(_is_object(), _field(key_field)), F.lit("")),
+        "fields": F.when(_is_object(), exact),
+        "key": F.coalesce(F.when(_is_object(), exact[key_field]), F.lit("")),
         "rejected": ~_is_object(),
     }).drop("__o")
 

@@ -40,7 +40,7 @@ def halving_reduce(df: DataFrame, key: str, order: str, id_col: str, text_cols:
     """Final value of an order-dependent fold per key.
 
     The accumulator starts as the first member; each next member ``s`` sets
-    ``id = (acc.id + s.id) div 2`` and appends each text column (NULL written
+    ``id = (acc.id + s.id) div 2`` (rounded towards zero) and appends each text column (NULL written
     as ``'null'``).  Adds ``n``, the number of members.
     """
     members = F.sort_array(F.collect_list(F.struct(F.col(order).alias("o"), F.col(id_col).alias("id"),
@@ -48,7 +48,7 @@ def halving_reduce(df: DataFrame, key: str, order: str, id_col: str, text_cols:
     g = df.groupBy(key).agg(members.alias("m"))
     tail = F.slice(F.col("m"), 2, F.greatest(F.size("m") - 1, F.lit(1)))
     acc_id = F.when(F.size("m") > 1, F.aggregate(
-        tail, F.col("m")[0]["id"].cast("long"), lambda acc, x: F.floor((acc + x["id"]) / 2).cast("long"))
+        tail, F.col("m")[0]["id"].cast("long"), lambda acc, x: F.call_function("div", acc + x["id"], F.lit(2)))
     ).otherwise(F.col("m")[0]["id"].cast("long"))
     def joined(c):
         return F.array_join(F.transform("m", lambda x: F.coalesce(x[c], F.lit("null"))), "")

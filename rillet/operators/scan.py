@@ -17,6 +17,9 @@ the summary moves again.  All aggregates used here (max, min, sum, count,
 last or first non-null value, struct max) are associative, which is what
 makes the split exact.
 
+A feed that fits one bucket has no cuts and needs no summary: the window alone
+gives the result.
+
 With no key columns the same helper computes a global scan (for example a
 watermark over a whole feed) without moving the feed into a single task.
 """
@@ -53,9 +56,13 @@ class Agg:
 
 
 def with_bucket(df: DataFrame, name: str, col: str, cuts: list[float]) -> DataFrame:
-    """Add ``name``: how many of the ascending ``cuts`` are at or below ``col``, -1 where it is null."""
-    # A bucket that the optimizer can't tell is constant keeps the join in carry() an equi-join.
-    splits = [-float("inf"), *(cuts or [0.0]), float("inf")]
+    """Add ``name``: how many of the ascending ``cuts`` are at or below ``col``, -1 where it is null.
+
+    Without cuts all rows are in one bucket, and no column is added.
+    """
+    if not cuts:
+        return df
+    splits = [-float("inf"), *cuts, float("inf")]
     placed = Bucketizer(splits=splits, inputCol=col, outputCol=name, handleInvalid="keep").transform(df)
     return placed.withColumn(name, F.when(F.col(col).isNull(), -1).otherwise(F.col(name)).cast("long"))
 
@@ -155,17 +162,23 @@ def carry(df: DataFrame, keys: list[str], bucket: str, order: list[str],
 
     ``inclusive`` includes the row itself.  ``reverse`` scans the following rows
     instead (for "next arrival" style lookups).  ``order`` must be a total order
-    within a key and consistent with ``bucket``.
+    within a key and consistent with ``bucket``.  Without a column ``bucket``
+    all rows count as one bucket.
     """
     if not aggs:
         return df
+    split = bucket in df.columns
     tmp = {name: f"__scan_{i}" for i, name in enumerate(aggs)}
     order_cols = [F.col(c).desc_nulls_last() if reverse else F.col(c).asc_nulls_first() for c in order]
     upper = 0 if inclusive else -1
-    w_local = (Window.partitionBy(*keys, bucket).orderBy(*order_cols)
+    w_local = (Window.partitionBy(*keys, *[bucket] * split).orderBy(*order_cols)
                .rowsBetween(Window.unboundedPreceding, upper))
     local_cols = {tmp[n] + "_l": _local(a.kind, a.expr, w_local) for n, a in aggs.items()}
 
+    if not split:
+        return df.withColumns({n: _combine(a.kind, F.lit(None), _local(a.kind, a.expr, w_local))
+                               for n, a in aggs.items()})
+
     order_struct = F.struct(*[F.col(c) for c in order])
     # One exchange on (key, bucket), kept for both readers: the window and the
     # summary.  Without it each reader would recompute the whole input, and a

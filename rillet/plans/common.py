@@ -20,11 +20,13 @@ def table(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
 def topic(spark: SparkSession, base_dir: str, name: str) -> DataFrame:
     """A landed broker topic stored as ``<base_dir>/<name>.parquet``.
 
-    Decoding JSON bodies is the costly step of most jobs, and a topic may lie in few
-    row groups, so the records are spread round-robin over all cores first.
+    Decoding JSON bodies is the costly step of most jobs.  A topic that scans in fewer
+    tasks than there are cores is spread over all of them first; a larger one is
+    decoded where it is read.
     """
     records = read_landed(spark, f"{base_dir.rstrip('/')}/{name}.parquet")
-    return records.repartition(max(spark.sparkContext.defaultParallelism, records.rdd.getNumPartitions()))
+    cores = spark.sparkContext.defaultParallelism
+    return records if records.rdd.getNumPartitions() >= cores else records.repartition(cores)
 
 
 @dataclass(frozen=True)

@@ -45,7 +45,7 @@ def decode_keyed_json(spark: SparkSession, base_dir: str) -> DataFrame:
 
 def decode_typed_json(spark: SparkSession, base_dir: str) -> DataFrame:
     """Status messages as typed employee status rows."""
-    dec, _ = _status(spark, base_dir)
+    dec = R.decode_status_messages(topic(spark, base_dir, "status_records"), strict=True)
     return (dec.where(F.col("is_object"))
             .select("partition", "offset", "employee", "status", "event_timestamp")
             .dropDuplicates(["partition", "offset"]))

@@ -163,9 +163,12 @@ def test_normalize_dates_round_trip_and_errors(spark):
     from rillet.operators.calendar import normalize_dates
     rows = [("2021-12-26 13:45:07",), ("2021-12-26",), ("Sun Dec 26 13:45:07 UTC 2021",),
             ("2021-12-26 13:45:07.5 and more",), ("2026-02-30 10:00:00",), ("n/a",), ("",),
-            ("Sun Dec 26 13:45:07 CST 2021",)]
+            ("Sun Dec 26 13:45:07 CST 2021",), ("Sun Dec 26 21:45:07 GMT+08:00 2021",), ("Sun Dec 26 19:15:07 GMT+05:30 2021",)]
     out = normalize_dates(spark.createDataFrame(rows, "t string"), "t", zones={"CST": 8 * 3_600_000})
+    assert {r.t: r.minute_text for r in out.collect()}["Sun Dec 26 21:45:07 GMT+08:00 2021"] == "2021-12-26 13:45"
     got = {r.t: (r.day_key, r.epoch_s, r.text) for r in out.collect()}
+    for zone in ("Sun Dec 26 21:45:07 GMT+08:00 2021", "Sun Dec 26 19:15:07 GMT+05:30 2021"):
+        assert got[zone] == got["2021-12-26 13:45:07"]
     assert got["2021-12-26 13:45:07"] == (20211226, 1640526307, "2021/12/26")
     assert got["2021-12-26"] == (20211226, 1640476800, "2021/12/26")
     assert got["Sun Dec 26 13:45:07 UTC 2021"] == got["2021-12-26 13:45:07"]

@@ -5,7 +5,7 @@ import datetime
 from pyspark.sql import functions as F
 
 from rillet.functions.dates import key_to_date
-from rillet.operators import csv, lateness, packets, records
+from rillet.operators import csv, lateness, packets, records, rolling
 
 
 def landed(spark, values):
@@ -42,6 +42,32 @@ def test_employee_is_taken_as_sent(spark):
     assert [(r.employee, r.status) for r in found] == [("17", "idle"), ("17", None), (None, "idle")]
 
 
+def test_numbers_read_as_written(spark):
+    bodies = ['{"deviceId":12.0,"employee":90.10,"b":"1.5\\"","n":{"x":2.50}}', '{"deviceId":1e3,"employee":1e2}', '{"deviceId":1.}',
+              '{"deviceId":"1.50","employee":-0}']
+    docs = landed(spark, bodies)
+    assert [r.device_id for r in records.ping_keys(docs).orderBy("offset").collect()] == ["12.0", "1e3", None, "1.50"]
+    found = records.decode_keyed(docs, "employee").orderBy("offset").collect()
+    assert [r.key for r in found] == ["90.10", "1e2", "", "-0"] and [r.rejected for r in found] == [False, False, True, False]
+    assert found[0].fields["deviceId"] == "12.0" and found[0].fields["b"] == '1.5"'
+
+
+def test_strict_employees_are_strings(spark):
+    bodies = ['{"employee":17}', '{"employee":{"a":1}}', '{"employee":"17"}', "{}"]
+    found = records.decode_status_messages(landed(spark, bodies), strict=True).orderBy("offset").collect()
+    assert [r.employee for r in found] == [None, None, "17", None]
+
+
+def test_only_objects_are_payments(spark):
+    row = records.decode_payments(landed(spark, ['{"shop_id":1,"amount":"2.00","paid_create_time":5},{"a":1}'])).first()
+    assert (row.is_object, row.shop_id, row.amount, row.paid_create_time) == (False, None, None, None)
+
+
+def test_halving_rounds_towards_zero(spark):
+    rows = spark.createDataFrame([(1, -2, "a"), (1, -1, "b")], "k int, id long, t string")
+    assert rolling.halving_reduce(rows, "k", "id", "id", ["t"]).first().acc_id == -1
+
+
 def test_metrics_have_integer_times_and_maps(spark):
     body = '{"name":"cpu","timestamp":%s%s}'
     bodies = [body % ("1773014400000", ""), body % ('"1773014400000"', ',"tags":{"a":"b"}'), body % ("1773014400000.0", ""),
