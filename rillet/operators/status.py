@@ -99,12 +99,14 @@ def status_runs(packets: DataFrame, cuts: list[float], key: str = "equipment_num
 
 
 def status_totals(df: DataFrame, cuts: list[float], key: str, time: str, status: str,
-                  date: str | None = None) -> DataFrame:
+                  date: str | None = None, earlier: DataFrame | None = None) -> DataFrame:
     """Lifetime time per key and credited status, one row per kept record.
 
     Adds ``credited_status``, ``credited_date`` (when ``date`` is given),
     ``prev_time`` and ``total_ms``: the sum of the gaps credited to that
-    status so far, the current one included, never reset.
+    status so far, the current one included, never reset.  ``earlier`` has totals
+    to start from, as key, credited_status and total_ms; its rows are returned
+    too, without any other value.
     """
     extra = {"status": F.col(status), "time": F.col(time)}
     if date:
@@ -118,6 +120,11 @@ def status_totals(df: DataFrame, cuts: list[float], key: str, time: str, status:
     if date:
         kept = kept.withColumn("credited_date", F.coalesce(prev["date"], F.col(date)))
     kept = kept.withColumn("__gap", F.col(time) - F.col("prev_time"))
+    if earlier is not None:
+        first = earlier.withColumnRenamed("total_ms", "__gap")
+        if "__bucket" in kept.columns:
+            first = first.withColumn("__bucket", F.lit(-1).cast("long"))
+        kept = kept.unionByName(first, allowMissingColumns=True)
     kept = carry(kept, [key, "credited_status"], "__bucket", ORDER,
                  {"total_ms": Agg("sum", F.col("__gap"))}, inclusive=True)
     return kept.drop("__prev", "__bucket", "__gap")
@@ -125,8 +132,12 @@ def status_totals(df: DataFrame, cuts: list[float], key: str, time: str, status:
 
 def worktime_totals(packets: DataFrame, cuts: list[float], key: str = "equipment_number") -> DataFrame:
     """Work-time records whose duration is the device's lifetime total for the status."""
-    t = status_totals(packets, cuts, key, "package_time", "status", "package_date")
-    out = t.select(
+    return worktime_rows(status_totals(packets, cuts, key, "package_time", "status", "package_date"), key)
+
+
+def worktime_rows(totals: DataFrame, key: str = "equipment_number") -> DataFrame:
+    """Rows of :func:`status_totals` over packets as work-time records."""
+    out = totals.select(
         F.col(key).alias("equipment_number"),
         F.col("credited_date").alias("package_date"),
         F.col("credited_status").alias("status"),

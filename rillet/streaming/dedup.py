@@ -12,9 +12,9 @@ Each micro-batch of views (``seq``, ``key``, ``ts_s``, ``event_ms``,
 
 A kept view whose arrival is ``ttl`` or more behind the batch's last arrival
 can suppress nothing later, so it leaves the state, which therefore holds at
-most the keys seen within one ``ttl`` of arrival time.  State and output are
-written per batch id, so a batch replayed after a failure rewrites the same
-files.
+most the keys seen within one ``ttl`` of arrival time.  State is kept as
+:mod:`.kept` says, and output is written per batch id, so a batch replayed after
+a failure rewrites the same files.
 """
 
 from __future__ import annotations
@@ -28,7 +28,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from ..operators.scan import job
-from .windows import _latest, _path, feed_watermark
+from . import kept
+from .windows import feed_watermark
 
 LIVE_SCHEMA = "key string, r_event bigint, r_arrival bigint"
 KEPT_SCHEMA = "seq bigint, key string, ts_s bigint"
@@ -66,26 +67,22 @@ def expire_key(rows: pd.DataFrame, ttl_ms: int) -> pd.DataFrame:
 def dedup_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str,
                 ttl_ms: int, bound_ms: int) -> None:
     spark = batch.sparkSession
-    prev_max_path = _latest(spark, state_root, "max", batch_id)
-    prev_live_path = _latest(spark, state_root, "live", batch_id)
-    prev_max = spark.read.parquet(prev_max_path).first()["m"] if prev_max_path else None
-    live = (spark.read.schema(LIVE_SCHEMA).parquet(prev_live_path) if prev_live_path
-            else spark.createDataFrame([], LIVE_SCHEMA))
+    prev_max = kept.mark(spark, state_root, batch_id)
+    live = kept.before(spark, state_root, "live", batch_id, LIVE_SCHEMA)
     views = feed_watermark(batch, prev_max, bound_ms)
     joined = views.join(live, "key", "full_outer")
     steps = joined.groupBy("key").applyInPandas(lambda pdf: expire_key(pdf, ttl_ms), STEP_SCHEMA)
     steps = steps.persist()
     steps.where(F.col("kind") == "kept").select("seq", "key", "ts_s").write.mode("overwrite").parquet(
-        _path(out_root, "out", batch_id))
+        kept.emitted(f"{out_root}/out", batch_id))
     stats = batch.agg(F.max("event_ms").alias("m"), F.max("arrival_ms").alias("a")).first()
     last_arrival = stats["a"]
     new_live = steps.where(F.col("kind") == "live").select("key", "r_event", "r_arrival")
     if last_arrival is not None:
         new_live = new_live.where(F.col("r_arrival") + ttl_ms > F.lit(last_arrival))
-    new_live.write.mode("overwrite").parquet(_path(state_root, "live", batch_id))
+    kept.keep(new_live, state_root, "live", batch_id)
     maxima = [x for x in (prev_max, stats["m"]) if x is not None]
-    spark.createDataFrame([(max(maxima) if maxima else None,)], "m bigint").write.mode("overwrite").parquet(
-        _path(state_root, "max", batch_id))
+    kept.keep_mark(spark, state_root, batch_id, max(maxima) if maxima else None)
     steps.unpersist()
 
 

@@ -10,15 +10,13 @@ event time of the whole feed minus a bound.  Each micro-batch
 2. adds its kept events to the open windows,
 3. emits the windows whose end the watermark has passed, and keeps the rest.
 
-State (the feed maximum and the open windows) is written per batch id under
-the job's state folder, and each batch's output goes to its own folder, so a
-batch that is replayed after a failure rewrites the same files.
+State is the feed maximum and the open windows, kept as :mod:`.kept` says; the
+watermark bounds how many windows are open.  Each batch's output goes to its own
+folder, so a batch that is replayed after a failure rewrites the same files.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -26,35 +24,11 @@ from pyspark.sql.streaming import StreamingQuery
 from ..operators.lateness import watermark_before, window_start
 from ..operators.scan import job, with_bucket
 from ..plans.common import feed_stats
+from . import kept
 
 OPEN_SCHEMA = "word string, window_start bigint, count bigint"
 
 
-def _path(root: str, kind: str, batch_id: int) -> str:
-    return os.path.join(root, kind, f"batch={batch_id:012d}")
-
-
-def _committed_batches(spark, folder: str) -> list[int]:
-    """Batch ids with a completed write below ``folder``, on any Hadoop file system."""
-    jvm = spark.sparkContext._jvm
-    path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return []
-    ids = []
-    for status in fs.listStatus(path):
-        name = status.getPath().getName()
-        if name.startswith("batch=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            ids.append(int(name.split("=")[1]))
-    return sorted(ids)
-
-
-def _latest(spark, root: str, kind: str, before: int):
-    folder = os.path.join(root, kind)
-    ids = [i for i in _committed_batches(spark, folder) if i < before]
-    return os.path.join(folder, f"batch={ids[-1]:012d}") if ids else None
-
-
 def feed_watermark(batch: DataFrame, prev_max: int | None, bound_ms: int) -> DataFrame:
     """Add the ``watermark`` that each row of a micro-batch meets, by an ordered scan over buckets of ``seq``.
 
@@ -69,15 +43,12 @@ def window_counts_batch(batch: DataFrame, batch_id: int, state_root: str, out_ro
                         size_ms: int, bound_ms: int) -> None:
     """Process one micro-batch of events (``seq``, ``event_ms``, ``word``)."""
     spark = batch.sparkSession
-    prev_max_path = _latest(spark, state_root, "max", batch_id)
-    prev_open_path = _latest(spark, state_root, "open", batch_id)
-    prev_max = spark.read.parquet(prev_max_path).first()["m"] if prev_max_path else None
-    open_windows = (spark.read.schema(OPEN_SCHEMA).parquet(prev_open_path) if prev_open_path
-                    else spark.createDataFrame([], OPEN_SCHEMA))
+    prev_max = kept.mark(spark, state_root, batch_id)
+    open_windows = kept.before(spark, state_root, "open", batch_id, OPEN_SCHEMA)
     ev = feed_watermark(batch, prev_max, bound_ms)
     ws = window_start("event_ms", size_ms)
-    kept = ev.where(F.col("watermark").isNull() | (F.col("watermark") < ws + F.lit(size_ms - 1)))
-    added = kept.groupBy("word", ws.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))
+    in_time = ev.where(F.col("watermark").isNull() | (F.col("watermark") < ws + F.lit(size_ms - 1)))
+    added = in_time.groupBy("word", ws.alias("window_start")).agg(F.count(F.lit(1)).alias("count"))
     merged = (open_windows.unionByName(added).groupBy("word", "window_start")
               .agg(F.sum("count").alias("count")))
     batch_max = batch.agg(F.max("event_ms").alias("m")).first()["m"]
@@ -87,21 +58,17 @@ def window_counts_batch(batch: DataFrame, batch_id: int, state_root: str, out_ro
                   & (F.col("window_start") + F.lit(size_ms - 1) <= F.lit(wm_after)))
     merged.where(closed_now).withColumn("window_end", F.col("window_start") + size_ms).select(
         "word", "window_start", "window_end", "count").write.mode("overwrite").parquet(
-        _path(out_root, "out", batch_id))
-    merged.where(~closed_now | F.lit(wm_after).isNull()).write.mode("overwrite").parquet(
-        _path(state_root, "open", batch_id))
-    spark.createDataFrame([(new_max,)], "m bigint").write.mode("overwrite").parquet(
-        _path(state_root, "max", batch_id))
+        kept.emitted(f"{out_root}/out", batch_id))
+    kept.keep(merged.where(~closed_now | F.lit(wm_after).isNull()), state_root, "open", batch_id)
+    kept.keep_mark(spark, state_root, batch_id, new_max)
 
 
 def flush(spark, state_root: str, out_root: str, size_ms: int) -> None:
     """End of input: emit every window still open."""
-    last = _latest(spark, state_root, "open", 1 << 62)
-    if last:
-        (spark.read.schema(OPEN_SCHEMA).parquet(last)
-         .withColumn("window_end", F.col("window_start") + size_ms)
-         .select("word", "window_start", "window_end", "count")
-         .write.mode("overwrite").parquet(os.path.join(out_root, "out", "final")))
+    (kept.before(spark, state_root, "open", kept.batches(spark, state_root), OPEN_SCHEMA)
+     .withColumn("window_end", F.col("window_start") + size_ms)
+     .select("word", "window_start", "window_end", "count")
+     .write.mode("overwrite").parquet(f"{out_root}/out/final"))
 
 
 def start_window_counts(events: DataFrame, state_root: str, out_root: str, checkpoint: str,
