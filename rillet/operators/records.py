@@ -109,7 +109,7 @@ def decode_metrics(records: DataFrame) -> DataFrame:
 
     A metric is an object with a string ``name`` and an integer ``timestamp``
     (bare or quoted); ``fields`` and ``tags`` are objects or absent (empty).
-    Adds ``is_metric``; ``json`` re-encodes the metric with exactly the keys
+    Adds ``is_object`` and ``is_metric``; ``json`` re-encodes the metric with exactly the keys
     name, timestamp, fields and tags.
     """
     df = _fields(records, [], ["name", "timestamp", "fields", "tags"])
@@ -128,6 +128,7 @@ def decode_metrics(records: DataFrame) -> DataFrame:
         J.integer(_field("timestamp")).alias("timestamp"),
         values("fields").alias("fields"), tags.alias("tags"),
         (_is_object() & object_or_absent("fields") & object_or_absent("tags")).alias("__shape_ok"),
+        _is_object().alias("is_object"),
         F.spark_partition_id().alias("__task"))
     df = J.where_parsed(df, F.lit(True))
     df = df.withColumn("is_metric", F.col("__shape_ok") & F.col("name").isNotNull()

@@ -46,9 +46,18 @@ def keep_in_order(df: DataFrame, key: str, time: str, cuts: list[float],
                   extra: dict[str, F.Column] | None = None) -> DataFrame:
     """Rows whose ``time`` exceeds every earlier time of their key, in arrival order.
 
-    Adds ``__prev``: the preceding kept row as a struct ``(t, ..., status, date)``
-    (NULL for the first), plus any ``extra`` columns of that row passed as
-    ``{name: column}`` (they are carried inside the struct).
+    Adds ``__prev`` as :func:`with_previous` does.
+    """
+    df = with_previous(df, key, time, cuts, extra)
+    return df.where(F.col("__prev").isNull() | (F.col(time) > F.col("__prev.t")))
+
+
+def with_previous(df: DataFrame, key: str, time: str, cuts: list[float],
+                  extra: dict[str, F.Column] | None = None) -> DataFrame:
+    """All rows with ``__prev``, the last kept row of their key before them.
+
+    It is a struct of its time ``t`` and the ``extra`` columns passed as
+    ``{name: column}``; NULL for the first row of a key.
     """
     extra = extra or {}
     df = with_bucket(df, "__bucket", "arrival_ms", cuts)
@@ -57,8 +66,7 @@ def keep_in_order(df: DataFrame, key: str, time: str, cuts: list[float],
                    (-F.coalesce(F.col("partition"), F.lit(-1))).alias("p"),
                    (-F.coalesce(F.col("offset"), F.lit(-1))).alias("o"),
                    *[c.alias(n) for n, c in extra.items()])
-    df = carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)})
-    return df.where(F.col("__prev").isNull() | (F.col(time) > F.col("__prev.t")))
+    return carry(df, [key], "__bucket", ORDER, {"__prev": Agg("max", row)})
 
 
 def drop_out_of_order(packets: DataFrame, cuts: list[float], key: str = "equipment_number",

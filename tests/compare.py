@@ -16,7 +16,8 @@ def norm(v):
     if isinstance(v, float):
         if math.isnan(v):
             return "nan"
-        return round(v, 6)
+        # A double has 15 digits for certain, and sums of doubles differ in the last ones.
+        return round(v, 6) if abs(v) < 1e6 else float(f"{v:.12g}")
     if isinstance(v, decimal.Decimal):
         return round(float(v), 6)
     if isinstance(v, int):
