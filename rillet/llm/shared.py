@@ -35,10 +35,24 @@ def new_folder(spark: SparkSession, name: str) -> str:
     return f"{shared_dir(spark).rstrip('/')}/{name}-{uuid.uuid4().hex}"
 
 
+#: Setting that has Spark drop an execution's shuffle files at its end.
+_DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so a lost executor costs no recomputation."""
-    shared_dir(df.sparkSession)
-    return df.checkpoint()
+    """``df`` computed once and kept in the shared folder, so a lost executor costs no recomputation.
+
+    Nothing reads the shuffle files behind it again, so they go at once; they would
+    otherwise fill the disks during jobs of many rounds.
+    """
+    spark = df.sparkSession
+    shared_dir(spark)
+    before = spark.conf.get(_DROP_SHUFFLES, "false")
+    spark.conf.set(_DROP_SHUFFLES, "true")
+    try:
+        return df.checkpoint()
+    finally:
+        spark.conf.set(_DROP_SHUFFLES, before)
 
 
 def give_back() -> None:
