@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from .shared import saved
+from .shared import saved, shuffles_dropped
 
 
 def components(edges: DataFrame) -> DataFrame:
@@ -29,7 +29,8 @@ def _all_stars(edges: DataFrame) -> bool:
     ends = edges.select(F.col("a").alias("node"), F.lit(1).alias("below"), F.lit(0).alias("above")).unionAll(
         edges.select(F.col("b").alias("node"), F.lit(0).alias("below"), F.lit(1).alias("above")))
     nodes = ends.groupBy("node").agg(F.sum("below").alias("below"), F.max("above").alias("above"))
-    return not nodes.agg(F.max(F.col("below") + F.col("above") > 1)).first()[0]
+    with shuffles_dropped(edges.sparkSession):
+        return not nodes.agg(F.max(F.col("below") + F.col("above") > 1)).first()[0]
 
 
 def _large_star(edges: DataFrame) -> DataFrame:

@@ -39,22 +39,28 @@ def new_folder(spark: SparkSession, name: str) -> str:
 _DROP_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
-def saved(df: DataFrame) -> DataFrame:
-    """``df`` computed once and kept in the shared folder, so a lost executor costs no recomputation.
+@contextmanager
+def shuffles_dropped(spark: SparkSession) -> Iterator[None]:
+    """A block whose executions drop their shuffle files at their end.
 
-    Nothing reads the shuffle files behind it again, so they go at once; they would
+    For results that are kept or small: nothing reads those files again, and they would
     otherwise fill the disks during jobs of many rounds.
     """
-    spark = df.sparkSession
-    shared_dir(spark)
     before = spark.conf.get(_DROP_SHUFFLES, "false")
     spark.conf.set(_DROP_SHUFFLES, "true")
     try:
-        return df.checkpoint()
+        yield
     finally:
         spark.conf.set(_DROP_SHUFFLES, before)
 
 
+def saved(df: DataFrame) -> DataFrame:
+    """``df`` computed once and kept in the shared folder, so a lost executor costs no recomputation."""
+    shared_dir(df.sparkSession)
+    with shuffles_dropped(df.sparkSession):
+        return df.checkpoint()
+
+
 def give_back() -> None:
     """Return freed memory to the system at the end of a task.
 
