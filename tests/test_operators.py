@@ -194,3 +194,10 @@ def test_tick_grid_chunks_cover_every_tick_once(spark):
     got = sorted((r.d, r.tick) for r in grid)
     want = sorted([("a", t) for t in range(0, 12001, 1000)] + [("b", t) for t in range(5500, 12001, 1000)])
     assert got == want
+
+
+def test_tick_grid_is_expanded_by_several_tasks(spark):
+    starts = spark.createDataFrame([("a", 0), ("b", 5)], "k string, s bigint")
+    grid = X.tick_grid(starts, "s", 1, 4000, chunk=100)
+    tasks = grid.groupBy(F.spark_partition_id()).count().collect()
+    assert len(tasks) > 4 and sum(row["count"] for row in tasks) == 7995
