@@ -1,6 +1,7 @@
 import itertools
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute import made_up_texts, shingle_set
 from pyspark.sql import functions as F
@@ -81,3 +82,24 @@ def test_components_of_paths_and_stars(spark):
     edges = [(i, i + 1) for i in range(0, 30)] + [(100, i) for i in range(101, 140)] + [(7, 7), (-5, 200)]
     found = dict(map(tuple, components(spark.createDataFrame(edges, "a long, b long")).collect()))
     assert found == {**{i: 0 for i in range(31)}, **{i: 100 for i in range(100, 140)}, -5: -5, 200: -5}
+
+
+def made_up_long_texts():
+    """Unrelated long texts that share one rare phrase with the next, and two that are alike."""
+    rng = np.random.default_rng(4)
+    words = [[f"w{x}" for x in rng.integers(0, 10**9, 900)] for _ in range(40)]
+    for one, other in itertools.pairwise(words):
+        for at in range(0, 900, 60):
+            other[at + 30:at + 35] = one[at:at + 5]
+    words.append(words[7][:880] + words[3][:60])
+    return [(i, " ".join(w)) for i, w in enumerate(words)]
+
+
+def test_long_texts_that_share_single_phrases_are_no_candidates(spark):
+    rows = made_up_long_texts()
+    hashes, offsets = near.shingle_sets(pa.array([text for _, text in rows]), near.SIZE)
+    # Equal counts: in a very large corpus the counters no longer tell which shingles are rare.
+    keys, owner = near._listed(hashes.copy(), offsets, np.ones(near.COUNTERS, np.int64), 80)
+    listed = [set(keys[owner == i].tolist()) for i in range(len(rows))]
+    assert sum(bool(a & b) for a, b in itertools.combinations(listed, 2)) < 5
+    assert result(near.groups(spark.createDataFrame(rows, "id long, text string"))) == expected(rows)
