@@ -103,3 +103,16 @@ def test_long_texts_that_share_single_phrases_are_no_candidates(spark):
     listed = [set(keys[owner == i].tolist()) for i in range(len(rows))]
     assert sum(bool(a & b) for a, b in itertools.combinations(listed, 2)) < 5
     assert result(near.groups(spark.createDataFrame(rows, "id long, text string"))) == expected(rows)
+
+
+def test_similar_sets_of_any_size_list_a_common_item():
+    rng = np.random.default_rng(5)
+    none = np.zeros(near.COUNTERS, np.int64)
+    for size in [*range(200, 330, 3), 511, 512, 640, 1023, 1025, 4100]:
+        # The least similar pairs that still count: the smaller set is part of the other, or both differ alike.
+        for one, other in ((size, size * 5 // 4), (size * 9 // 8, size * 9 // 8)):
+            common = -(-80 * (one + other) // 180)
+            every = rng.integers(0, 1 << 63, one + other - common).astype(np.uint64)
+            sets = [every[:one], every[one - common:]]
+            keys, owner = near._listed(np.concatenate(sets), np.array([0, one, one + other]), none, 80)
+            assert np.intersect1d(keys[owner == 0], keys[owner == 1]).size, (one, other)
