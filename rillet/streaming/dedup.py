@@ -20,6 +20,7 @@ a failure rewrites the same files.
 from __future__ import annotations
 
 import sys
+from collections.abc import Iterator
 
 import pandas as pd
 from pyspark import cloudpickle
@@ -33,35 +34,44 @@ from .windows import feed_watermark
 
 LIVE_SCHEMA = "key string, r_event bigint, r_arrival bigint"
 KEPT_SCHEMA = "seq bigint, key string, ts_s bigint"
+STEP_INPUT = ["key", "seq", "ts_s", "event_ms", "arrival_ms", "watermark", "r_event", "r_arrival"]
 STEP_SCHEMA = "kind string, seq bigint, key string, ts_s bigint, r_event bigint, r_arrival bigint"
 
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 
-def expire_key(rows: pd.DataFrame, ttl_ms: int) -> pd.DataFrame:
-    """Kept views of one key in one batch and the key's live view afterwards.
+def expire_keys(batches: Iterator[pd.DataFrame], ttl_ms: int) -> Iterator[pd.DataFrame]:
+    """Kept views of the keys of one task, and each key's live view afterwards.
 
-    ``rows`` hold the carried live view (``r_event``/``r_arrival`` on every row,
-    possibly null) and the batch's views with their ``watermark``.
+    The rows of a key follow one another in ``seq`` order.  They hold the carried live view
+    (``r_event``/``r_arrival`` on every row, possibly null) and the batch's views with their
+    ``watermark``.  Only the key at hand is remembered between rows.
     """
-    rows = rows.sort_values("seq")
-    key = rows["key"].iloc[0]
-    r_ev, r_arr = rows["r_event"].iloc[0], rows["r_arrival"].iloc[0]
-    live = not pd.isna(r_ev)
-    out = []
-    for v in rows.itertuples():
-        if pd.isna(v.seq):
-            continue
-        if live:
-            wm = v.watermark
-            expired = (not pd.isna(wm) and wm >= r_ev + ttl_ms) or v.arrival_ms >= r_arr + ttl_ms
-            if not expired:
+    key, r_ev, r_arr, started = None, None, None, False
+    for batch in batches:
+        out = []
+        columns = (batch[c].astype(object).where(batch[c].notna(), None) for c in STEP_INPUT)
+        for k, seq, ts_s, event, arrival, wm, live_event, live_arrival in zip(*columns):
+            if not started or k != key:
+                if r_ev is not None:
+                    out.append(("live", None, key, None, int(r_ev), int(r_arr)))
+                key, r_ev, r_arr, started = k, live_event, live_arrival, True
+            if seq is None:
                 continue
-        out.append(("kept", int(v.seq), key, int(v.ts_s), None, None))
-        r_ev, r_arr, live = int(v.event_ms), int(v.arrival_ms), True
-    if live:
-        out.append(("live", None, key, None, int(r_ev), int(r_arr)))
-    return pd.DataFrame(out, columns=["kind", "seq", "key", "ts_s", "r_event", "r_arrival"])
+            if r_ev is not None:
+                expired = (wm is not None and wm >= r_ev + ttl_ms) or arrival >= r_arr + ttl_ms
+                if not expired:
+                    continue
+            out.append(("kept", int(seq), key, int(ts_s), None, None))
+            r_ev, r_arr = event, arrival
+        yield _steps(out)
+    if r_ev is not None:
+        yield _steps([("live", None, key, None, int(r_ev), int(r_arr))])
+
+
+def _steps(rows: list[tuple]) -> pd.DataFrame:
+    steps = pd.DataFrame(rows, columns=["kind", "seq", "key", "ts_s", "r_event", "r_arrival"], dtype=object)
+    return steps.astype(dict.fromkeys(["seq", "ts_s", "r_event", "r_arrival"], "Int64"))
 
 
 def dedup_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str,
@@ -71,7 +81,9 @@ def dedup_batch(batch: DataFrame, batch_id: int, state_root: str, out_root: str,
     live = kept.before(spark, state_root, "live", batch_id, LIVE_SCHEMA)
     views = feed_watermark(batch, prev_max, bound_ms)
     joined = views.join(live, "key", "full_outer")
-    steps = joined.groupBy("key").applyInPandas(lambda pdf: expire_key(pdf, ttl_ms), STEP_SCHEMA)
+    # Most keys have few views, so a task takes its keys one after another instead of a call for each.
+    ordered = joined.repartition("key").sortWithinPartitions("key", F.col("seq").asc_nulls_last())
+    steps = ordered.select(*STEP_INPUT).mapInPandas(lambda batches: expire_keys(batches, ttl_ms), STEP_SCHEMA)
     steps = steps.persist()
     steps.where(F.col("kind") == "kept").select("seq", "key", "ts_s").write.mode("overwrite").parquet(
         kept.emitted(f"{out_root}/out", batch_id))
