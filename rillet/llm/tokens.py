@@ -9,6 +9,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -20,7 +21,9 @@ from .words import pieces, utf8
 #: Bytes of text that are encoded at once.
 PIECE_BYTES = 2 << 20
 #: Text parts whose ids a task remembers.
-MOST_KNOWN = 400_000
+MOST_KNOWN = 800_000
+#: Text parts that are encoded as the lines of one text.
+LINES = 5_000
 
 # Kinds of bytes: 0 letter, 1 digit, 2 sign, 3 space, 4 other white space, 5 all others.
 _KIND = np.full(256, 5, np.uint8)
@@ -46,6 +49,10 @@ def safe_cuts(data: np.ndarray, at: np.ndarray, whole: tuple[bytes, ...] = ()) -
     cut[1:-1] = (before < 3) & (before != after) & (after < 5)
     single = np.flatnonzero((kind[1:-1] == 4) & (kind[:-2] < 3) & (kind[2:] < 3)) + 1
     cut[single + 1] = True
+    # A space also ends a run of other letters.  Other white space begins with the bytes C2 and E1 to E3.
+    wide = np.flatnonzero((kind[2:-1] == 5) & (kind[3:] == 3)) + 3
+    last, second, third = (data[wide - back] for back in (1, 2, 3))
+    cut[wide[(last >= 0x80) & ((second >= 0xC3) | (second < 0xC0) & (third >= 0xE4))]] = True
     text = data.tobytes() if whole else b""
     for added in whole:
         found = text.find(added)
@@ -65,7 +72,37 @@ class Encoder:
 
         self.tokenizer = Tokenizer.from_str(tokenizer)
         self.added = tuple(t.content.encode() for t in self.tokenizer.get_added_tokens_decoder().values() if t.content)
-        self.known: dict[str, bytes] = {}
+        self.line_end = self.tokenizer.token_to_id("\u010a")  # byte-level BPE writes a line feed so
+        self._forget()
+
+    def _forget(self) -> None:
+        self.known: dict[str, int] = {}  # the number of each part; its ids lie between two offsets
+        self.ids, self.offsets = np.zeros(0, np.uint32), np.zeros(1, np.int64)
+
+    def _encode(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """Ids of all parts in sequence, and the number of ids of each."""
+        codes = [c.ids for c in self.tokenizer.encode_batch_fast(parts, add_special_tokens=False)]
+        return np.array([i for ids in codes for i in ids], np.uint32), np.array([len(ids) for ids in codes], np.int64)
+
+    def _encode_lines(self, parts: list[str]) -> tuple[np.ndarray, np.ndarray]:
+        """The same for parts without white space but a leading space, which keep their ids as lines of one text."""
+        ids, _ = self._encode(["\n".join(parts) + "\n"])
+        ends = np.flatnonzero(ids == self.line_end) if self.line_end is not None else []
+        if len(ends) != len(parts):
+            return self._encode(parts)
+        return np.delete(ids, ends), np.diff(ends, prepend=-1) - 1
+
+    def _learn(self, fresh: list[str]) -> None:
+        """Encode parts that are not known yet and remember their ids."""
+        fresh = pa.array(fresh, pa.large_string())
+        plain = pc.match_substring_regex(fresh, r"^ ?[^\pZ\pC]+$")
+        for parts, encode in ((fresh.filter(plain), self._encode_lines), (fresh.filter(pc.invert(plain)), self._encode)):
+            parts = parts.to_pylist()
+            coded = [encode(parts[start:start + LINES]) for start in range(0, len(parts), LINES)]
+            self.known.update(zip(parts, range(len(self.known), len(self.known) + len(parts))))
+            self.ids = np.concatenate([self.ids, *(ids for ids, _ in coded)])
+            counts = np.concatenate([np.zeros(0, np.int64), *(count for _, count in coded)])
+            self.offsets = np.append(self.offsets, self.offsets[-1] + np.cumsum(counts))
 
     def __call__(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """Ids of all texts in sequence, and the number of ids of each."""
@@ -78,18 +115,16 @@ class Encoder:
         words = parts.dictionary.to_pylist()
         fresh = [w for w in words if w not in self.known]
         if len(self.known) + len(fresh) > MOST_KNOWN:
-            self.known, fresh = {}, words
-        for start in range(0, len(fresh), 20_000):
-            some = fresh[start:start + 20_000]
-            codes = self.tokenizer.encode_batch_fast(some, add_special_tokens=False)
-            self.known.update((w, np.array(c.ids, np.uint32).tobytes()) for w, c in zip(some, codes))
-        coded = [self.known[w] for w in words]
-        size = np.fromiter(map(len, coded), np.int64, len(coded)) // 4
-        table, place = np.frombuffer(b"".join(coded), np.uint32), np.cumsum(size) - size
+            self._forget()
+            fresh = words
+        if fresh:
+            self._learn(fresh)
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
+        place, size = self.offsets[which], self.offsets[which + 1] - self.offsets[which]
         which = parts.indices.to_numpy()
-        size, place = size[which], place[which]
+        place, size = place[which], size[which]
         ends = np.cumsum(size)
-        ids = table[np.repeat(place - ends + size, size) + np.arange(ends[-1])]
+        ids = self.ids[np.repeat(place - ends + size, size) + np.arange(ends[-1])]
         return ids, np.diff(np.concatenate([[0], ends])[np.searchsorted(cuts, at)])
 
 

@@ -2,6 +2,7 @@ import os
 import zlib
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from brute import made_up_texts
 from tokenizers import Tokenizer
@@ -51,6 +52,47 @@ def test_files_hold_the_ids_of_the_tokenizer(spark):
     assert tokens.round_trip(docs.limit(0), tokenizer_json()).collect() == []
 
 
+class Counting:
+    """A tokenizer that counts the texts it is given."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer, self.texts = tokenizer, 0
+
+    def encode_batch_fast(self, texts, **options):
+        self.texts += len(texts)
+        return self.tokenizer.encode_batch_fast(texts, **options)
+
+
+def test_many_new_words_take_few_texts_and_are_encoded_once(monkeypatch):
+    encoder = tokens.Encoder(tokenizer_json())
+    plain, encoder.tokenizer = encoder.tokenizer, Counting(encoder.tokenizer)
+    # Made-up words, some with signs, digits and other letters.
+    words = [f"w{chr(97 + i % 26)}{i * 7919:x}{'.,é!'[i % 4]}" for i in range(5_000)]
+    texts = [" ".join(words[i:i + 50]) for i in range(0, 5_000, 50)]
+    wanted = [plain.encode(t, add_special_tokens=False).ids for t in texts]
+
+    def found():
+        ids, count = encoder(pa.array(texts))
+        return [part.tolist() for part in np.split(ids, np.cumsum(count)[:-1])]
+
+    assert found() == wanted
+    first = encoder.tokenizer.texts
+    assert first < 100
+    assert found() == wanted and encoder.tokenizer.texts == first
+    monkeypatch.setattr(tokens, "MOST_KNOWN", 10)
+    assert found() == wanted
+
+
+def test_spaces_after_other_letters_and_white_space():
+    encoder, library, rng = tokens.Encoder(tokenizer_json()), Tokenizer.from_str(tokenizer_json()), np.random.default_rng(6)
+    # Made-up texts of letters, signs and white space of one to four bytes.
+    signs = list(" " * 9 + "\n\t\x1c\x7f\x85\xa0\u1680\u2003\u2028\u202f\u205f\u3000\ufeffñéжאع汉字한👍—…«'s9.a\u0301\u200b")
+    texts = ["é b", "é", "", " é", *("".join(rng.choice(signs, 60)) for _ in range(400))]
+    ids, count = encoder(pa.array(texts))
+    for text, found in zip(texts, np.split(ids, np.cumsum(count)[:-1])):
+        assert found.tolist() == library.encode(text, add_special_tokens=False).ids, ascii(text)
+
+
 def test_documents_are_found_by_position(spark):
     docs = spark.createDataFrame([(2, "hello there"), (1, "first one")], "id long, text string")
     folder = new_folder(spark, "ids")
