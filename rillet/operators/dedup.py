pageview_dedup_daily: drop finished chains of kept views from later rounds

Symptom: shuffle of pageview_dedup_daily grew faster than the behaviour log: 10 times the lines took 27 times the shuffle.
Evidence: chains of kept views are followed in rounds, whose number grows with the longest chain. Every round joined and rewrote the pointers and kept views of all keys, though most keys have short chains, and each round's main join ran twice.
Fix: a view whose chain has ended leaves the pointers and the views still followed. A round writes only what it newly reached, once.
Effect: at 1 GB of input CPU 1178 -> 912 s, shuffle 3.52 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.46 -> 3.10 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 303 -> 201 MB; at 6 GB of input CPU 3920 -> 2538 s, shuffle 27.68 -> 14.64 GB, spill 0.47 -> 0.00 GB, read 26.74 -> 18.17 GB, longest task 15 -> 11 s, peak JVM execution memory of a task 1715 -> 436 MB; with hot keys, at 1 GB of input CPU 1199 -> 892 s, shuffle 3.52 -> 1.85 GB, spill 0.00 -> 0.00 GB, read 4.44 -> 3.12 GB, longest task 4 -> 4 s, peak JVM execution memory of a task 303 -> 201 MB.

@@ -8,7 +8,9 @@ its key that it no longer suppresses.  Both expiry tests are monotone along a
 key's records (watermark and arrival only grow), so that pointer is an as-of
 lookup, done with ordered scans.  The chains are then followed by pointer
 doubling: in round ``k`` every reached record jumps ``2**k`` links ahead and
-every pointer is composed with itself.  Each round is a join on unique record
+every pointer is composed with itself.  A record whose chain ends before that
+leaves the tables, so short chains, which most keys have, take part in the first
+rounds only.  Each round is a join on unique record
 ids, so a key with many records is spread over the cluster like any other,
 and the number of rounds grows with the logarithm of the longest chain.
 Every round's tables are written to the shared checkpoint folder, which keeps
@@ -50,6 +52,29 @@ def _first_at_least(views: DataFrame, probes: DataFrame, key: str, cuts: list[fl
     return both.where(F.col("__kind") == 0).select(F.col("__probe").alias("id"), out)
 
 
+def follow(jumps: DataFrame, firsts: DataFrame, root: str) -> DataFrame:
+    """``id`` of all records on the chains that begin at ``firsts``; some may come twice.
+
+    ``jumps`` leads from each ``id`` to the next one, ``jump``, and has no row for the end of a
+    chain.  Each round's tables are written below ``root``.
+    """
+    jumps = _stage(jumps, root, "jumps-0")
+    reached = new = _stage(firsts, root, "reached-0")
+    going = _stage(new.join(jumps, "id"), root, "going-0")
+    k = 0
+    while True:
+        k += 1
+        # Chains do not meet or return while arrivals are in order; elsewhere a record counts once.
+        ahead = going.select(F.col("jump").alias("id")).distinct()
+        new = _stage(ahead.join(going, "id", "left_anti"), root, f"reached-{k}")
+        if new.isEmpty():
+            return reached
+        reached = reached.unionByName(new)
+        doubled = jumps.alias("a").join(jumps.alias("b"), F.col("a.jump") == F.col("b.id")).select("a.id", "b.jump")
+        jumps = _stage(doubled, root, f"jumps-{k}")
+        going = _stage(going.select("id").unionByName(new).join(jumps, "id"), root, f"going-{k}")
+
+
 def expiring_dedup(views: DataFrame, key: str, ttl_ms: int, bound_ms: int,
                    seq_cuts: list[float], time_cuts: list[float]) -> DataFrame:
     """Records kept by the expiring de-duplication.
@@ -78,17 +103,6 @@ def expiring_dedup(views: DataFrame, key: str, ttl_ms: int, bound_ms: int,
              .withColumn("__e", F.when(F.col("__e").isNotNull() & F.col("succ").isNotNull(),
                                        F.greatest("__e", "succ")))
              .select("id", F.least("__e", "__a").alias("jump")))
-    jumps = _stage(links, root, "jumps-0")
-    reached = _stage(v.groupBy(key).agg(F.min("id").alias("id")).select("id"), root, "reached-0")
-    k = 0
-    while True:
-        step = reached.join(jumps, "id").where(F.col("jump").isNotNull()).select(F.col("jump").alias("id"))
-        new = step.join(reached, "id", "left_anti")
-        if new.limit(1).count() == 0:
-            break
-        k += 1
-        reached = _stage(reached.unionByName(new).distinct(), root, f"reached-{k}")
-        doubled = (jumps.alias("a").join(jumps.alias("b"), F.col("a.jump") == F.col("b.id"), "left")
-                   .select(F.col("a.id").alias("id"), F.col("b.jump").alias("jump")))
-        jumps = _stage(doubled, root, f"jumps-{k}")
+    firsts = v.groupBy(key).agg(F.min("id").alias("id")).select("id")
+    reached = follow(links.where(F.col("jump").isNotNull()), firsts, root)
     return v.join(reached, "id", "left_semi").drop("id", "succ")
